@@ -1,0 +1,60 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, places: int):
+    if v is None:
+        return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, places)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalize(rows, places: int = 6) -> list[tuple]:
+    out = [tuple(_norm(v, places) for v in r) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def assert_same(df, sql: str, tables_dir: str, places: int = 6, ignore: tuple[str, ...] = ()) -> int:
+    """Assert the Spark DataFrame and the SQL give the same columns and the same multiset of rows."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    assert list(df.columns) == cols, (df.columns, cols)
+    keep = [i for i, c in enumerate(cols) if c not in ignore]
+    got = normalize([tuple(r[i] for i in keep) for r in df.collect()], places)
+    want = normalize([tuple(r[i] for i in keep) for r in expected], places)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert a == b, (a, b)
+    return len(got)

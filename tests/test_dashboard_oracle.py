@@ -1,0 +1,23 @@
+"""Dashboard queries against their SQL, run by DuckDB over the same tables."""
+
+import pytest
+
+from marquee.plans import dashboard, load_sql
+
+QUERIES = [
+    "kpi_panel", "kpi_by_genre", "kpi_labels", "movies_per_year", "budget_vs_gross", "duration_mix",
+    "genre_year_counts", "country_summary", "director_profile", "filter_domain", "top_by_genre",
+    "top_in_genres", "recommend_by_age", "top_by_duration", "recommend_anniversary",
+    "top_per_genre_all", "recommend_all_ages", "top_by_rating_sum", "top_directors",
+    "top_directors_millions", "movies_of_year", "movie_view", "movie_view_related",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_matches_sql(spark, name, which, request):
+    tables_dir = request.getfixturevalue(which)
+    df = getattr(dashboard, name)(spark, tables_dir)
+    from tests.oracle import assert_same
+
+    assert_same(df, load_sql("marquee.plans.dashboard", name), tables_dir)
