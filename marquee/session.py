@@ -28,14 +28,16 @@ def build_session(master: str | None = None, app_name: str = "marquee", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs keep durable intermediate data (checkpoints, stream progress) under it. It must be
-    set on the session; a job never falls back on a machine-local folder.
+    Jobs keep durable intermediate data (checkpoints, stream progress, scratch warehouses)
+    under it. Where the session names none, it is placed under the session's table warehouse
+    location (``spark.sql.warehouse.dir``), which a cluster points at shared storage too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
