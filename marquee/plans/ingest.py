@@ -17,12 +17,18 @@ QUARANTINE_SCHEMA = "batch_id string, src_pos bigint, reason string, payload str
 
 
 def unstaged(landed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Landed rows of batches not yet staged (a batch's id becomes its run id).
+    """Landed rows whose (batch_id, src_pos) is not staged yet (a batch's id becomes its run id).
 
-    Staged run ids are one row per run, so the anti join's build side stays small.
+    Only staging rows of the batches at hand are read: their ids (a handful per landing) become
+    a filter that prunes the run partitions of the staging table. Checking rows rather than
+    whole batches means a batch that arrives in several pieces is still staged completely.
     """
-    known = wh.read("staged_titles").select(F.col("run_id").alias("batch_id")).distinct()
-    return landed.join(known, "batch_id", "left_anti")
+    batches = [r.batch_id for r in landed.select("batch_id").distinct().collect()]
+    if not batches:
+        return landed
+    known = (wh.read("staged_titles").where(F.col("run_id").isin(batches))
+             .select(F.col("run_id").alias("batch_id"), "src_pos"))
+    return landed.join(known, ["batch_id", "src_pos"], "left_anti")
 
 
 def stage_landed_feed(wh: Warehouse, landed: DataFrame, log: AuditLog) -> DataFrame:

@@ -61,3 +61,12 @@ class Tables:
     @cached_property
     def feed_payloads(self) -> DataFrame:
         return self.read("feed_payloads")
+
+
+def table_glob(base: str, name: str) -> str:
+    """A one-file glob naming ``<base>/<name>.parquet``.
+
+    A streaming file source reads folders or globs, not a single file; the glob lets a stream
+    start from a table stored as one file.
+    """
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"

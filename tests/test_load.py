@@ -13,7 +13,7 @@ from marquee.plans.transform.cleaning import RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import build_star
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
-from tests.oracle import assert_same
+from tests.oracle import assert_same, normalize
 
 PKG = "marquee.plans.load"
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -41,9 +41,9 @@ def test_upsert_fact_keeps_lineage_and_ids(spark, which, request, workdir):
 
 def test_load_star_twice_changes_nothing(spark, sf0001, workdir):
     first = load.load_star(spark, sf0001, workdir)
-    rows1 = sorted(first.collect())
+    rows1 = normalize(first.collect())
     again = load.load_star(spark, sf0001, workdir)
-    assert sorted(again.collect()) == rows1
+    assert normalize(again.collect()) == rows1
     log = Warehouse(spark, workdir).read("etl_log")
     stages = [r.stage for r in log.orderBy("timestamp").collect()]
     assert stages == ["upsert_dim_genre", "upsert_dim_director", "upsert_dim_country", "upsert_dim_details",
@@ -85,6 +85,6 @@ def test_folded_replay_equals_run_by_run(spark, sf0001, workdir):
         load_star_batch(stepwise, build_star(clean.checkpoint()), run, log)
 
     for name in ["dim_genre", "dim_country", "dim_director", "dim_details"]:
-        assert sorted(folded.read(name).collect()) == sorted(stepwise.read(name).collect()), name
-    assert sorted(folded.read("fact_movie").drop("row_id").collect()) == \
-        sorted(stepwise.read("fact_movie").drop("row_id").collect())
+        assert normalize(folded.read(name).collect()) == normalize(stepwise.read(name).collect()), name
+    assert normalize(folded.read("fact_movie").drop("row_id").collect()) == \
+        normalize(stepwise.read("fact_movie").drop("row_id").collect())
