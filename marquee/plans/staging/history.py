@@ -20,14 +20,18 @@ from marquee.sources.tables import Tables
 RUN_ORDER = ["created_at", "run_id"]
 
 
-def sightings(staged: DataFrame) -> DataFrame:
-    """One row per (run, title): the title's row with the greatest src_pos in that run."""
-    return keep_last(staged.select(*STAGING_COLUMNS), ["run_id", "id"], ["src_pos"])
+def sightings(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (run, title): the title's row with the greatest src_pos in that run.
+
+    Only ``columns`` (default all) are carried, so the scan reads just those.
+    """
+    wanted = STAGING_COLUMNS if columns is None else list(dict.fromkeys(["run_id", "id", "src_pos", *columns]))
+    return keep_last(staged.select(*wanted), ["run_id", "id"], ["src_pos"])
 
 
 def vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title: runs seen, votes at the first and last sighting, and the change."""
-    seen = sightings(Tables(spark, tables_dir).staged_titles)
+    seen = sightings(Tables(spark, tables_dir).staged_titles, ["created_at", "ratingsSummary_voteCount"])
     visit = F.struct(*[F.col(c) for c in RUN_ORDER], F.col("ratingsSummary_voteCount").alias("votes"))
     per_title = seen.groupBy("id").agg(F.count("*").alias("runs_seen"),
                                        F.min(visit).alias("first"), F.max(visit).alias("last"))
@@ -40,7 +44,7 @@ def vote_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run in which a title's rating differs from its previous sighting (null vs value differs)."""
-    seen = sightings(Tables(spark, tables_dir).staged_titles).select(
+    seen = sightings(Tables(spark, tables_dir).staged_titles, ["created_at", "ratingsSummary_aggregateRating"]).select(
         "id", "run_id", "created_at", F.col("ratingsSummary_aggregateRating").alias("rating"))
     w = Window.partitionBy("id").orderBy(*RUN_ORDER)
     with_prev = (seen.withColumn("previous_rating", F.lag("rating").over(w))
@@ -79,7 +83,8 @@ def details_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     A version is a maximal stretch of consecutive runs with equal values (nulls equal); a value
     that comes back later opens a new version.
     """
-    seen = sightings(Tables(spark, tables_dir).staged_titles).select(
+    seen = sightings(Tables(spark, tables_dir).staged_titles,
+                     ["created_at", "titleText_text", "titleType_id", "certificate_rating"]).select(
         "id", "run_id", "created_at", F.col("titleText_text").alias("title"),
         F.col("titleType_id").alias("type"), "certificate_rating")
     w = Window.partitionBy("id").orderBy(*RUN_ORDER)

@@ -22,17 +22,31 @@ UNKNOWN = "Unknown"
 NOT_RATED = "Not Rated"
 
 
-def title_rows(staged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One staged row per title and cleaning group: the greatest (src_pos, run_id)."""
+GENRE_SLOT_COLUMNS = [genre_slot(i) for i in range(USED_GENRE_SLOTS)]
+# Staging columns that cleaning reads (the rest are never used downstream).
+CLEAN_INPUTS = ["id", "run_id", "created_at", "src_pos", "titleText_text", "titleType_id", "certificate_rating",
+                "releaseDate_year", "releaseDate_month", "releaseDate_day", "releaseDate_country_text",
+                "runtime_seconds", "ratingsSummary_aggregateRating", "ratingsSummary_voteCount",
+                "directors_0_credits_0_name_nameText_text", "productionBudget_budget_amount",
+                "productionBudget_budget_currency", "worldwideGross_total_amount", "worldwideGross_total_currency",
+                *GENRE_SLOT_COLUMNS]
+
+
+def title_rows(staged: DataFrame, group: Sequence[str], columns: Sequence[str] = tuple(STAGING_COLUMNS)) -> DataFrame:
+    """One staged row per title and cleaning group: the greatest (src_pos, run_id).
+
+    Only ``columns`` are carried, so the scan reads just those.
+    """
     order = ["src_pos", "run_id"] if "run_id" not in group else ["src_pos"]
-    return keep_last(staged.select(*STAGING_COLUMNS), [*group, "id"], order)
+    wanted = list(dict.fromkeys([*group, "id", *order, *columns]))
+    return keep_last(staged.select(*wanted), [*group, "id"], order)
 
 
-def genre_rows(staged: DataFrame, group: Sequence[str]) -> DataFrame:
+def genre_rows(staged: DataFrame, group: Sequence[str], columns: Sequence[str] = tuple(CLEAN_INPUTS)) -> DataFrame:
     """Each kept title row turned into one row per genre slot 0-6 (genre, genre_pos)."""
-    titles = title_rows(staged, group)
+    titles = title_rows(staged, group, list(dict.fromkeys([*columns, *GENRE_SLOT_COLUMNS])))
     keep = [c for c in titles.columns if not c.startswith("genres_genres_")]
-    return unpivot_slots(titles, [genre_slot(i) for i in range(USED_GENRE_SLOTS)], "genre_pos", "genre", keep)
+    return unpivot_slots(titles, GENRE_SLOT_COLUMNS, "genre_pos", "genre", keep)
 
 
 def fill_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -50,13 +50,15 @@ def clean_newest(staged: DataFrame) -> DataFrame:
 
 def unpivot_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's titles (last row per title) as one row per genre slot 0-6, keeping the slot."""
-    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP)
+    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP, ["src_pos"])
     return rows.select("run_id", "src_pos", F.col("id").alias("imdb_code"), "genre_pos", "genre")
 
 
 def batch_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the statistics that fill missing rating, runtime and currencies."""
-    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP)
+    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP, [
+        "created_at", "ratingsSummary_aggregateRating", "runtime_seconds", "productionBudget_budget_currency",
+        "worldwideGross_total_currency"])
     stats = fill_statistics(rows, RUN_GROUP)
     stamps = rows.groupBy("run_id").agg(F.max("created_at").alias("created_at"))
     return stats.join(stamps, "run_id").select(
@@ -65,7 +67,8 @@ def batch_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Release dates filled down each run's genre rows in (genre_pos, src_pos) order."""
-    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP)
+    rows = genre_rows(Tables(spark, tables_dir).staged_titles, RUN_GROUP,
+                      ["src_pos", "releaseDate_year", "releaseDate_month", "releaseDate_day"])
     return fill_dates(rows, RUN_GROUP).select(
         "run_id", F.col("id").alias("imdb_code"), "genre_pos", "genre", "release_year", "release_month", "release_day")
 
