@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.keys import md5_hex
 from marquee.operators import merge
 from marquee.operators.audit import AuditLog
 from marquee.operators.reshape import drop_copies, newest_batch
@@ -40,11 +41,17 @@ def _merge(name: str, target: DataFrame, source: DataFrame) -> DataFrame:
     return merge.insert_absent(target, source, MERGE_KEYS[name][0])
 
 
-def upsert_table(wh: Warehouse, name: str, source: DataFrame) -> None:
-    """Merge ``source`` into table ``name``, rewriting only the buckets it touches."""
-    merge.check_unique(source, MERGE_KEYS[name], name)
+def upsert_table(wh: Warehouse, name: str, source: DataFrame, buckets: list[int] | None = None,
+                 trusted: bool = False) -> None:
+    """Merge ``source`` into table ``name``, rewriting only the buckets it touches.
+
+    ``buckets`` may be given when already known; ``trusted`` skips the duplicate-key check for
+    sources unique by construction (a star built by the cleaning step).
+    """
+    if not trusted:
+        merge.check_unique(source, MERGE_KEYS[name], name)
     if wh.written(name):
-        buckets = wh.touched(name, source)
+        buckets = wh.touched(name, source) if buckets is None else buckets
         if buckets:
             wh.rewrite_buckets(name, _merge(name, wh.read_buckets(name, buckets), source))
     else:
@@ -52,18 +59,35 @@ def upsert_table(wh: Warehouse, name: str, source: DataFrame) -> None:
         wh.replace(name, _merge(name, wh.read(name), source))
 
 
-def load_star_batch(wh: Warehouse, star: StarBatch, run_id: str, log: AuditLog,
-                    counts: dict[str, int] | None = None) -> None:
+def star_profile(wh: Warehouse, clean: DataFrame) -> dict[str, tuple[int, list[int]]]:
+    """Row count and touched buckets of each star table of ``clean``, in one aggregation.
+
+    Each bucket list holds at most the warehouse's bucket count, so it is safe to collect.
+    """
+    details = F.struct(*[F.col(c) for c in ("imdb_code", "title", "type", "certificate_rating")])
+    code_bucket = wh.bucket_of("fact_movie", "imdb_code")
+    aggs = [F.count("*").alias("fact_movie_n"), F.collect_set(code_bucket).alias("fact_movie_b"),
+            F.count_distinct(details).alias("dim_details_n"), F.collect_set(code_bucket).alias("dim_details_b")]
+    for dimension, (text, _) in LOOKUP_DIMS.items():
+        bucket = F.pmod(F.xxhash64(md5_hex(text)), F.lit(wh.buckets)).cast("int")
+        aggs += [F.count_distinct(text).alias(f"dim_{dimension}_n"), F.collect_set(bucket).alias(f"dim_{dimension}_b")]
+    row = clean.agg(*aggs).first()
+    return {name: (row[f"{name}_n"], sorted(row[f"{name}_b"])) for name in WAREHOUSE_TABLES}
+
+
+def load_star_batch(wh: Warehouse, star: StarBatch, run_id: str, log: AuditLog) -> None:
     """Create or upsert the five tables of one batch's star, logging each under ``run_id``."""
+    profile = star_profile(wh, star.clean)
     for name in WAREHOUSE_TABLES:
         rows = star.table(name)
+        count, buckets = profile[name]
         stage = f"upsert_{name}" if wh.has(name) else f"load_{name}"
         with log.stage(run_id, stage) as st:
-            st.count_rows = counts[name] if counts else rows.count()
+            st.count_rows = count
             if stage.startswith("load_"):
                 wh.replace(name, rows)
             else:
-                upsert_table(wh, name, rows)
+                upsert_table(wh, name, rows, buckets, trusted=True)
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None, seeded: bool = True) -> Warehouse:
@@ -96,12 +120,16 @@ def upsert_lookup_dims(spark: SparkSession, tables_dir: str, warehouse_dir: str
     star, run_id = _newest_star(wh)
     log = AuditLog(spark)
     try:
+        profile = star_profile(wh, star.clean)
         for dimension in ("genre", "director", "country"):
             name = f"dim_{dimension}"
             with log.stage(run_id, f"upsert_{name}" if wh.has(name) else f"load_{name}") as st:
                 rows = star.table(name)
-                st.count_rows = rows.count()
-                upsert_table(wh, name, rows) if wh.has(name) else wh.replace(name, rows)
+                st.count_rows, buckets = profile[name]
+                if wh.has(name):
+                    upsert_table(wh, name, rows, buckets, trusted=True)
+                else:
+                    wh.replace(name, rows)
     finally:
         _flush(wh, log)
     parts = [wh.read(f"dim_{d}").select(F.lit(d).alias("dimension"), F.col(text).alias("value"),
@@ -117,8 +145,8 @@ def upsert_details(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
     log = AuditLog(spark)
     try:
         with log.stage(run_id, "upsert_dim_details" if wh.has("dim_details") else "load_dim_details") as st:
-            st.count_rows = star.dim_details.count()
-            upsert_table(wh, "dim_details", star.dim_details)
+            st.count_rows, buckets = star_profile(wh, star.clean)["dim_details"]
+            upsert_table(wh, "dim_details", star.dim_details, buckets, trusted=True)
     finally:
         _flush(wh, log)
     return wh.read("dim_details")
@@ -131,8 +159,8 @@ def upsert_fact(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
     log = AuditLog(spark)
     try:
         with log.stage(run_id, "upsert_fact_movie" if wh.has("fact_movie") else "load_fact_movie") as st:
-            st.count_rows = star.fact_movie.count()
-            upsert_table(wh, "fact_movie", star.fact_movie)
+            st.count_rows, buckets = star_profile(wh, star.clean)["fact_movie"]
+            upsert_table(wh, "fact_movie", star.fact_movie, buckets, trusted=True)
     finally:
         _flush(wh, log)
     return wh.read("fact_movie")
@@ -198,14 +226,11 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog) -> list[str]:
             .orderBy("created_at", "run_id").collect()]
     if not runs:
         return []
-    sizes = {
-        "fact_movie": clean.groupBy("run_id").count(),
-        "dim_details": clean.select("run_id", "imdb_code", "title", "type", "certificate_rating")
-                            .distinct().groupBy("run_id").count(),
-        **{f"dim_{d}": clean.select("run_id", text).distinct().groupBy("run_id").count()
-           for d, (text, _) in LOOKUP_DIMS.items()},
-    }
-    counts = {name: {r.run_id: r["count"] for r in c.collect()} for name, c in sizes.items()}
+    details = F.struct(*[F.col(c) for c in ("imdb_code", "title", "type", "certificate_rating")])
+    sizes = clean.groupBy("run_id").agg(
+        F.count("*").alias("fact_movie"), F.count_distinct(details).alias("dim_details"),
+        *[F.count_distinct(text).alias(f"dim_{d}") for d, (text, _) in LOOKUP_DIMS.items()]).collect()
+    counts = {name: {r.run_id: r[name] for r in sizes} for name in WAREHOUSE_TABLES}
     existed = {name: wh.has(name) for name in WAREHOUSE_TABLES}
     folded = {
         "dim_genre": star.dim_genre,
@@ -219,7 +244,7 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog) -> list[str]:
         stage = f"upsert_{name}" if existed[name] else f"load_{name}"
         try:
             if existed[name]:
-                upsert_table(wh, name, folded[name])
+                upsert_table(wh, name, folded[name], trusted=True)
             else:
                 wh.replace(name, folded[name])
         except Exception as exc:
