@@ -26,6 +26,8 @@ from marquee.sources.tables import table_path
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
+# Rows per output file; a large bucket is split into several files of at most this many rows.
+MAX_ROWS_PER_FILE = 5_000_000
 
 # Column whose hash picks the bucket of each warehouse table. The fact is bucketed by title
 # code, a part of its merge key, so every row a batch can match lies in the batch's buckets.
@@ -90,10 +92,23 @@ class Warehouse:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     # -- writes ----------------------------------------------------------------------------
+    def _bucketed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with their bucket, shuffled so that each bucket is written by one task.
+
+        Without the shuffle every task would write a file into every bucket it meets.
+        """
+        with_bucket = rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name))
+        return with_bucket.repartition(BUCKET)
+
+    def _write(self, rows: DataFrame, name: str, dynamic: bool) -> None:
+        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BUCKET).parquet(self.path(name))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the whole table (first load, or a rebuild). The rows must not read this table."""
-        (rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name))
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path(name)))
+        self._write(self._bucketed(name, rows), name, dynamic=False)
 
     def touched(self, name: str, source: DataFrame) -> list[int]:
         """Buckets holding the source's keys; at most ``buckets`` small integers."""
@@ -114,9 +129,8 @@ class Warehouse:
         a reliable checkpoint in the session's shared checkpoint folder.
         """
         checkpoint_root(self.spark)
-        frozen = merged.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name)).checkpoint()
-        (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(self.path(name)))
+        frozen = self._bucketed(name, merged).checkpoint()
+        self._write(frozen, name, dynamic=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to an append-only table (staging partitioned by run, or the audit log)."""
