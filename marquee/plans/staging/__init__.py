@@ -12,6 +12,7 @@ from marquee.plans.staging.batches import (
     staging_run_summary,
 )
 from marquee.plans.staging.history import batch_diff, details_history, rating_changes, vote_growth
+from marquee.plans.staging.quality import runtime_outliers, title_text_issues
 
 __all__ = [
     "batch_diff",
@@ -23,7 +24,9 @@ __all__ = [
     "latest_run_id",
     "non_usd_amounts",
     "rating_changes",
+    "runtime_outliers",
     "staging_null_profile",
     "staging_run_summary",
+    "title_text_issues",
     "vote_growth",
 ]

@@ -7,6 +7,7 @@ from marquee.plans.warehouse.checks import (
     details_conflicts,
     duplicate_fact_keys,
     fact_dedupe,
+    load_growth,
     orphan_fact_keys,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "details_conflicts",
     "duplicate_fact_keys",
     "fact_dedupe",
+    "load_growth",
     "orphan_fact_keys",
 ]

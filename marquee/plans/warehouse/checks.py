@@ -23,18 +23,22 @@ def _dims(t: Tables) -> dict[str, DataFrame]:
 
 
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows whose genre, country, director or details reference resolves to nothing."""
+    """Fact rows whose genre, country, director or details reference resolves to nothing.
+
+    One pass over the fact: each reference is left-joined to its dimension's distinct ids with
+    a presence flag, and the unmatched references are emitted as rows.
+    """
     t = Tables(spark, tables_dir)
-    fact = t.fact_movie
-    parts = []
-    for name, (_, ident) in LOOKUP_DIMS.items():
-        ids = _dims(t)[name].select(ident)
-        parts.append(fact.join(ids, ident, "left_anti")
-                     .select("row_id", F.lit(name).alias("reference"), F.col(ident).alias("value")))
-    codes = t.dim_details.select("imdb_code")
-    parts.append(fact.join(codes, "imdb_code", "left_anti")
-                 .select("row_id", F.lit("details").alias("reference"), F.col("imdb_code").alias("value")))
-    return reduce(DataFrame.unionByName, parts)
+    rows = t.fact_movie.select("row_id", "genre_id", "country_id", "director_id", "imdb_code")
+    refs = [(name, ident, _dims(t)[name].select(ident)) for name, (_, ident) in LOOKUP_DIMS.items()]
+    refs.append(("details", "imdb_code", t.dim_details.select("imdb_code")))
+    found = []
+    for name, ident, ids in refs:
+        rows = rows.join(ids.distinct().withColumn(f"_has_{name}", F.lit(True)), ident, "left")
+        found.append(F.when(F.col(f"_has_{name}").isNull(),
+                            F.struct(F.lit(name).alias("reference"), F.col(ident).alias("value"))))
+    missing = rows.select("row_id", F.explode(F.filter(F.array(*found), lambda m: m.isNotNull())).alias("m"))
+    return missing.select("row_id", "m.reference", "m.value")
 
 
 def duplicate_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +101,18 @@ def approx_runtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = F.percentile_approx("runtime", [0.5, 0.9], QUANTILE_ACCURACY)
     return rows.groupBy("genre").agg(q.alias("_q")).select(
         "genre", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def load_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load run: fact rows and distinct titles it first inserted, and when it was logged.
+
+    A fact row keeps the run that inserted it, so grouping by that lineage shows how the
+    warehouse grew run by run; the log's last timestamp of the run dates it.
+    """
+    t = Tables(spark, tables_dir)
+    grown = t.fact_movie.groupBy("run_id").agg(
+        F.min("created_at").alias("created_at"), F.count("*").alias("rows_inserted"),
+        F.count_distinct("imdb_code").alias("titles_inserted"))
+    logged = t.etl_log.groupBy("run_id").agg(F.max("timestamp").alias("logged_at"))
+    return grown.join(logged, "run_id", "left").select(
+        "run_id", "created_at", "logged_at", "rows_inserted", "titles_inserted")

@@ -9,12 +9,14 @@ CASES = [
     (staging, "marquee.plans.staging", name) for name in [
         "latest_batch", "latest_run_id", "staging_run_summary", "duplicate_staged_rows",
         "staging_null_profile", "feed_landing_lag", "genre_spelling_variants", "non_usd_amounts",
-        "vote_growth", "rating_changes", "batch_diff", "details_history"]
+        "vote_growth", "rating_changes", "batch_diff", "details_history",
+        "runtime_outliers", "title_text_issues"]
 ] + [
     (audit, "marquee.plans.audit", name) for name in ["etl_run_report", "stage_duration_stats", "masked_failures"]
 ] + [
     (warehouse, "marquee.plans.warehouse", name) for name in [
-        "orphan_fact_keys", "duplicate_fact_keys", "details_conflicts", "check_dim_ids", "fact_dedupe"]
+        "orphan_fact_keys", "duplicate_fact_keys", "details_conflicts", "check_dim_ids", "fact_dedupe",
+        "load_growth"]
 ]
 
 
