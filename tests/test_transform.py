@@ -51,3 +51,23 @@ def test_forward_fill_blocks_equal_one_window(spark):
     w = Window.partitionBy("g").orderBy("c", "p").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("g", "c", "p", F.last("v", True).over(w).alias("v"), F.last("w", True).over(w).alias("w"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_newest_batch_of_two_runs(spark, sf0001, workdir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    staged = pq.read_table(f"{sf0001}/staged_titles.parquet").to_pandas()
+    newest = staged[staged.created_at == staged.created_at.max()]
+    # A made-up second run stamped with the same instant: shifted positions, fewer known values.
+    second = newest.copy()
+    second["run_id"] = "run-sharing-the-newest-instant"
+    second["src_pos"] = second["src_pos"] * 2 + 1
+    second.loc[second.index[::3], "releaseDate_year"] = None
+    second.loc[second.index[::4], "ratingsSummary_aggregateRating"] = None
+    second.loc[second.index[::5], "productionBudget_budget_currency"] = "EUR"
+    both = pa.Table.from_pandas(staged._append(second, ignore_index=True), preserve_index=False)
+    both = both.cast(pq.read_schema(f"{sf0001}/staged_titles.parquet"))
+    pq.write_table(both, f"{workdir}/staged_titles.parquet")
+    for name in ["clean_batch", "build_lookup_dims", "build_details_dim"]:
+        assert_same(getattr(transform, name)(spark, workdir), load_sql(PKG, name), workdir)
