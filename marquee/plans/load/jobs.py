@@ -17,11 +17,12 @@ from marquee.functions.keys import md5_hex
 from marquee.operators import merge
 from marquee.operators.audit import AuditLog
 from marquee.operators.reshape import drop_copies, newest_batch
+from marquee.plans.ingest import stage_landed_feed
 from marquee.plans.transform.cleaning import BATCH_GROUP, RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import StarBatch, build_star
 from marquee.schemas import FACT_KEY, LOOKUP_DIMS, STAGING_COLUMNS, WAREHOUSE_TABLES
 from marquee.session import checkpoint_root, scratch_path
-from marquee.sources.feed import stage_feed
+from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 
 MERGE_KEYS = {
@@ -181,22 +182,15 @@ def load_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None =
 def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One full run: stage newly landed batches, clean the newest batch, load its star.
 
-    Landed batches whose id is already a staged run are skipped, so a rerun stages nothing new.
+    Landed rows already staged (same batch and position) are skipped, so a rerun stages
+    nothing new.
     Every audit row of the run is written under the newest batch's run id. Returns the fact.
     """
     wh = _warehouse(spark, tables_dir, warehouse_dir)
     log = AuditLog(spark)
     run_id = None
     try:
-        landed = spark.read.parquet(f"{tables_dir.rstrip('/')}/feed_records.parquet")
-        with log.stage(None, "extract") as st:
-            known = wh.read("staged_titles").select(F.col("run_id").alias("batch_id")).distinct()
-            fresh = landed.join(known, "batch_id", "left_anti")
-            st.count_rows = fresh.count()
-        with log.stage(None, "save_to_staging_area") as st:
-            rows = stage_feed(fresh)
-            st.count_rows = rows.count()
-            wh.append("staged_titles", rows)
+        stage_landed_feed(wh, read_table(spark, tables_dir, "feed_records"), log)
         with log.stage(None, "transform") as st:
             star, run_id = _newest_star(wh)
             st.count_rows = star.clean.count()
@@ -263,7 +257,7 @@ def rebuild_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     Reads only the staging table; the first run creates the tables. Returns the final fact.
     """
     wh = _warehouse(spark, tables_dir, warehouse_dir, seeded=False)
-    staged = spark.read.parquet(f"{tables_dir.rstrip('/')}/staged_titles.parquet")
+    staged = read_table(spark, tables_dir, "staged_titles")
     log = AuditLog(spark)
     try:
         replay_runs(wh, staged, log)

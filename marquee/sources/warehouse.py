@@ -93,12 +93,14 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------------------------
     def _bucketed(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows with their bucket, shuffled so that each bucket is written by one task.
+        """Rows with their bucket, shuffled so that a bucket is written by as few tasks as possible.
 
-        Without the shuffle every task would write a file into every bucket it meets.
+        Without the shuffle every task would write a file into every bucket it meets. The
+        rebalance keeps a normal bucket in one task and lets adaptive execution split a bucket
+        that holds an outsized share of the rows across several tasks.
         """
         with_bucket = rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name))
-        return with_bucket.repartition(BUCKET)
+        return with_bucket.hint("rebalance", BUCKET)
 
     def _write(self, rows: DataFrame, name: str, dynamic: bool) -> None:
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
