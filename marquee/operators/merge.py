@@ -55,11 +55,33 @@ def upsert_details(target: DataFrame, source: DataFrame) -> DataFrame:
     return updated.unionByName(added.select(*cols))
 
 
-def upsert_fact(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert_fact(target: DataFrame, source: DataFrame, earliest_lineage: bool = False) -> DataFrame:
     """Upsert on the four-part key: matched rows take the source measures and keep their lineage
     (run_id, created_at, row_id); unmatched source rows are added with a new row id. Nothing is
-    deleted, so a changed director or country adds rows. Null key parts never match."""
-    updated, added = overwrite_by_key(target, source, FACT_KEY, FACT_MEASURES, FACT_COLUMNS)
+    deleted, so a changed director or country adds rows. Null key parts never match.
+
+    With ``earliest_lineage``, a matched row whose source run is older than the run recorded in
+    its lineage takes the source's run_id and created_at (its row_id stays): the older run
+    would have inserted the row had runs arrived in order.
+    """
+    if not earliest_lineage:
+        updated, added = overwrite_by_key(target, source, FACT_KEY, FACT_MEASURES, FACT_COLUMNS)
+    else:
+        src = source.select(*FACT_KEY, *[F.col(c).alias(f"_src_{c}") for c in [*FACT_MEASURES, "run_id", "created_at"]],
+                            F.lit(True).alias("_matched"))
+        joined = target.join(src, FACT_KEY, "left")
+        older = F.col("_matched") & (F.struct(F.col("_src_created_at"), F.col("_src_run_id"))
+                                     < F.struct(F.col("created_at"), F.col("run_id")))
+        cols = []
+        for c in FACT_COLUMNS:
+            if c in FACT_MEASURES:
+                cols.append(F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c))
+            elif c in ("run_id", "created_at"):
+                cols.append(F.when(older, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c))
+            else:
+                cols.append(F.col(c))
+        updated = joined.select(*cols)
+        added = source.join(target.select(*FACT_KEY), FACT_KEY, "left_anti")
     added = added.withColumn("row_id", row_id())
     return updated.unionByName(added.select(*FACT_COLUMNS))
 

@@ -34,16 +34,16 @@ MERGE_KEYS = {
 }
 
 
-def _merge(name: str, target: DataFrame, source: DataFrame) -> DataFrame:
+def _merge(name: str, target: DataFrame, source: DataFrame, earliest_lineage: bool = False) -> DataFrame:
     if name == "fact_movie":
-        return merge.upsert_fact(target, source)
+        return merge.upsert_fact(target, source, earliest_lineage)
     if name == "dim_details":
         return merge.upsert_details(target, source)
     return merge.insert_absent(target, source, MERGE_KEYS[name][0])
 
 
 def upsert_table(wh: Warehouse, name: str, source: DataFrame, buckets: list[int] | None = None,
-                 trusted: bool = False) -> None:
+                 trusted: bool = False, earliest_lineage: bool = False) -> None:
     """Merge ``source`` into table ``name``, rewriting only the buckets it touches.
 
     ``buckets`` may be given when already known; ``trusted`` skips the duplicate-key check for
@@ -54,10 +54,10 @@ def upsert_table(wh: Warehouse, name: str, source: DataFrame, buckets: list[int]
     if wh.written(name):
         buckets = wh.touched(name, source) if buckets is None else buckets
         if buckets:
-            wh.rewrite_buckets(name, _merge(name, wh.read_buckets(name, buckets), source))
+            wh.rewrite_buckets(name, _merge(name, wh.read_buckets(name, buckets), source, earliest_lineage))
     else:
         # First write under this root: the starting rows come from the seed folder.
-        wh.replace(name, _merge(name, wh.read(name), source))
+        wh.replace(name, _merge(name, wh.read(name), source, earliest_lineage))
 
 
 def star_profile(wh: Warehouse, clean: DataFrame) -> dict[str, tuple[int, list[int]]]:
@@ -201,25 +201,55 @@ def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = No
     return wh.read("fact_movie")
 
 
-def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog) -> list[str]:
+def loaded_runs(wh: Warehouse) -> DataFrame:
+    """Runs whose fact load already succeeded, from the audit log (one row per run)."""
+    log = wh.read("etl_log")
+    done = log.where((F.col("status") == "success") & F.col("stage").isin("load_fact_movie", "upsert_fact_movie"))
+    return done.select("run_id").distinct()
+
+
+def _with_newer_loaded_runs(wh: Warehouse, rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add, from ``history``, the rows of already-loaded runs newer than the oldest run in ``rows``.
+
+    Runs applied out of order (a late run arriving after newer ones were loaded) are then folded
+    again together with those newer runs, which gives the same tables as applying every run in
+    (created_at, run_id) order. When no run arrives late, nothing is added.
+    """
+    oldest = rows.select(F.min(F.struct("created_at", "run_id"))).scalar()
+    newer = (history.select("run_id", "created_at").distinct()
+             .join(loaded_runs(wh), "run_id", "left_semi")
+             .join(rows.select("run_id").distinct(), "run_id", "left_anti")
+             .where(F.struct("created_at", "run_id") > oldest))
+    run_ids = [r.run_id for r in newer.collect()]
+    if not run_ids:
+        return rows
+    again = history.where(F.col("run_id").isin(run_ids)).select(*STAGING_COLUMNS)
+    return drop_copies(rows.unionByName(again), ["run_id", "src_pos"])
+
+
+def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None) -> list[str]:
     """Apply staged runs to the warehouse as if loaded one by one, oldest first.
 
     Each run is cleaned on its own (its own statistics and forward fill). Applying upserts in
     run order leaves, per key, the first run's insert and the last run's values, so all runs
     fold into one merge per table: dimensions insert every new id, details take each code's
-    latest run, and the fact takes each key's first lineage and latest measures. One audit
-    row per run and table is written, named as the sequential load would name it. Returns the
-    applied run ids, oldest first.
+    latest run, and the fact takes each key's first lineage and latest measures. With
+    ``history`` (the whole staging table), runs that arrive after newer runs were loaded are
+    folded again with those runs, so arrival order does not change the result. One audit row
+    per new run and table is written, named as the sequential load would name it. Returns the
+    new run ids, oldest first.
     """
     rows = drop_copies(staged.select(*STAGING_COLUMNS), ["run_id", "src_pos"])
+    new_runs = [r.run_id for r in rows.select("run_id", "created_at").distinct()
+                .orderBy("created_at", "run_id").collect()]
+    if not new_runs:
+        return []
+    if history is not None:
+        rows = _with_newer_loaded_runs(wh, rows, history)
     checkpoint_root(wh.spark)
     clean = clean_rows(rows, RUN_GROUP).checkpoint()
     star = build_star(clean)
-    # One row per run: the run list and per-run batch sizes are small driver-side metadata.
-    runs = [r.run_id for r in clean.select("run_id", "created_at").distinct()
-            .orderBy("created_at", "run_id").collect()]
-    if not runs:
-        return []
+    # One row per run: the per-run batch sizes are small driver-side metadata.
     details = F.struct(*[F.col(c) for c in ("imdb_code", "title", "type", "certificate_rating")])
     sizes = clean.groupBy("run_id").agg(
         F.count("*").alias("fact_movie"), F.count_distinct(details).alias("dim_details"),
@@ -238,17 +268,17 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog) -> list[str]:
         stage = f"upsert_{name}" if existed[name] else f"load_{name}"
         try:
             if existed[name]:
-                upsert_table(wh, name, folded[name], trusted=True)
+                upsert_table(wh, name, folded[name], trusted=True, earliest_lineage=True)
             else:
                 wh.replace(name, folded[name])
         except Exception as exc:
-            log.record(runs[-1], stage, "failed", error_msg=f"{type(exc).__name__}: {exc}")
+            log.record(new_runs[-1], stage, "failed", error_msg=f"{type(exc).__name__}: {exc}")
             raise
-    for i, run in enumerate(runs):
+    for i, run in enumerate(new_runs):
         for name in WAREHOUSE_TABLES:
             stage = f"load_{name}" if (i == 0 and not existed[name]) else f"upsert_{name}"
             log.record(run, stage, "success", counts[name].get(run, 0))
-    return runs
+    return new_runs
 
 
 def rebuild_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

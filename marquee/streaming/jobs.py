@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marquee.operators.audit import AuditLog
 from marquee.plans.ingest import stage_payloads, unstaged
-from marquee.plans.load.jobs import replay_runs
+from marquee.plans.load.jobs import loaded_runs, replay_runs
 from marquee.schemas import RECORD_SCHEMA, STAGING_SCHEMA
 from marquee.session import scratch_path
 from marquee.sources import fs
@@ -121,24 +121,21 @@ def daily_fetch_counts(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return latest.orderBy("fetch_day")
 
 
-def loaded_runs(wh: Warehouse) -> DataFrame:
-    """Runs whose fact load already succeeded, from the audit log (one row per run)."""
-    log = wh.read("etl_log")
-    done = log.where((F.col("status") == "success") & F.col("stage").isin("load_fact_movie", "upsert_fact_movie"))
-    return done.select("run_id").distinct()
-
-
 def refresh_from_staging(spark: SparkSession, staging_path: str, wh: Warehouse, checkpoint: str) -> DataFrame:
     """Keep the warehouse current with every staged run, oldest first, each cleaned on its own.
 
     Runs already loaded (per the audit log) are skipped, so replays and restarts change
-    nothing. Returns the fact table.
+    nothing. A run that lands after newer runs were loaded is folded again with them (read
+    back from ``staging_path``), so the tables end as if every run had arrived in order.
+    Returns the fact table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.join(loaded_runs(wh), "run_id", "left_anti")
+        # Listed afresh for every micro-batch, so runs landed since the start are included.
+        history = spark.read.schema(STAGING_SCHEMA).parquet(staging_path)
         log = AuditLog(spark)
         try:
-            replay_runs(wh, fresh, log)
+            replay_runs(wh, fresh, log, history)
         finally:
             if log.entries:
                 wh.append("etl_log", log.rows())

@@ -82,3 +82,26 @@ def test_daily_counts_drop_late_records(spark, sf001, workdir):
     assert late_day not in days
     for day, n in days.items():
         assert n == per_day[day]
+
+
+def test_refresh_with_a_late_run_equals_in_order(spark, sf0001, workdir):
+    staged = read_table(spark, sf0001, "staged_titles")
+    runs = [r.run_id for r in staged.select("run_id", "created_at").distinct().orderBy("created_at", "run_id").collect()]
+    late = runs[2]
+    landing = f"{workdir}/staging"
+    for run in [r for r in runs if r != late][:8]:
+        staged.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(landing)
+    wh = Warehouse(spark, f"{workdir}/wh")
+    refresh_from_staging(spark, landing, wh, f"{workdir}/ckpt")
+    # The run fetched third lands only now, after newer runs were loaded.
+    staged.where(F.col("run_id") == late).coalesce(1).write.mode("append").parquet(landing)
+    got = refresh_from_staging(spark, landing, wh, f"{workdir}/ckpt")
+
+    in_order = f"{workdir}/in-order"
+    for run in [r for r in runs if r == late or r in runs[:9]]:
+        staged.where(F.col("run_id") == run).coalesce(1).write.mode("append").parquet(in_order)
+    ref = Warehouse(spark, f"{workdir}/ref")
+    want = refresh_from_staging(spark, in_order, ref, f"{workdir}/ckpt-ref")
+    assert _rows(got.drop("row_id")) == _rows(want.drop("row_id"))
+    for name in ["dim_genre", "dim_country", "dim_director", "dim_details"]:
+        assert _rows(wh.read(name)) == _rows(ref.read(name))
