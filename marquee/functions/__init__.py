@@ -11,6 +11,7 @@ from marquee.functions.movie import (
     format_fixed,
     genre_match,
     round_half_up,
+    runtime_minutes,
     scale_millions,
 )
 
@@ -27,6 +28,7 @@ __all__ = [
     "md5_hex",
     "round_half_up",
     "row_id",
+    "runtime_minutes",
     "scale_millions",
     "sha256_hex",
 ]

@@ -54,6 +54,11 @@ def genre_match(genres: Column, genre: Column | str) -> Column:
     return F.array_contains(genres, _col(genre))
 
 
+def runtime_minutes(seconds: Column | str) -> Column:
+    """Runtime in (fractional) minutes from seconds."""
+    return _col(seconds) / F.lit(60.0)
+
+
 def duration_class(runtime: Column | str) -> Column:
     """'Short Movie' up to 100 minutes, 'Long Movie' above, null for an unknown runtime."""
     r = _col(runtime)

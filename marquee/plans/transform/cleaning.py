@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.movie import runtime_minutes
 from marquee.operators.impute import exact_median_of, forward_fill, group_statistics, mean_of, mode_of
 from marquee.operators.reshape import keep_last, unpivot_slots
 from marquee.schemas import CLEAN_COLUMNS, STAGING_COLUMNS, USED_GENRE_SLOTS, genre_slot
@@ -56,7 +57,7 @@ def fill_statistics(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     return group_statistics(rows, group, {
         "fill_rating": mean_of("ratingsSummary_aggregateRating"),
-        "fill_runtime": exact_median_of(F.col("runtime_seconds") / F.lit(60.0)),
+        "fill_runtime": exact_median_of(runtime_minutes("runtime_seconds")),
         "fill_budget_currency": mode_of("productionBudget_budget_currency"),
         "fill_gross_currency": mode_of("worldwideGross_total_currency"),
     })
@@ -85,7 +86,7 @@ def clean_rows(staged: DataFrame, group: Sequence[str]) -> DataFrame:
         F.coalesce(c("certificate_rating"), F.lit(NOT_RATED)).alias("certificate_rating"),
         *DATE_PARTS,
         F.coalesce(c("releaseDate_country_text"), F.lit(UNKNOWN)).alias("country"),
-        F.coalesce(c("runtime_seconds") / F.lit(60.0), c("fill_runtime")).cast("bigint").alias("runtime"),
+        F.coalesce(runtime_minutes("runtime_seconds"), c("fill_runtime")).cast("bigint").alias("runtime"),
         F.coalesce(c("ratingsSummary_aggregateRating"), c("fill_rating")).alias("rating"),
         c("ratingsSummary_voteCount").alias("votecount"),
         F.coalesce(c("directors_0_credits_0_name_nameText_text"), F.lit(UNKNOWN)).alias("director"),

@@ -7,9 +7,11 @@ shuffle, and a missing parent, empty list or absent position gives a null leaf.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +77,54 @@ def flatten(df: DataFrame, record_fields: list[str], widths: Mapping[str, int],
     return df.select(*cols, *(passthrough or []))
 
 
+def read_landed_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read landed API responses: JSON arrays of records (``multi_line``) or JSON Lines.
+
+    The record schema is given, so nothing is inferred and fields the pipeline never uses are
+    skipped by the parser. JSON Lines files split across tasks; a multi-line array is read by
+    one task per file, so land large responses as several files or as JSON Lines.
+    """
+    return spark.read.schema(RECORD_SCHEMA).option("multiLine", multi_line).json(path)
+
+
+def with_positions(df: DataFrame, name: str = "src_pos") -> DataFrame:
+    """Number rows 0..n-1 in read order (partition by partition), without a global sort.
+
+    ``monotonically_increasing_id`` holds the partition index in its upper bits and the row's
+    index within the partition in its lower 33 bits. Rows are counted per partition (one small
+    row per partition), the counts become offsets, and each row's position is its partition's
+    offset plus its index within the partition. Only the offsets, one per input partition, are
+    broadcast. The input must read the same rows in the same order when evaluated twice (a file
+    scan does).
+    """
+    low_bits = (1 << 33) - 1
+    tagged = df.withColumn("_mono", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_mono"), 33))
+    counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
+    positioned = tagged.join(F.broadcast(offset_df), "_part", "left")
+    return positioned.withColumn(
+        name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_mono").bitwiseAND(F.lit(low_bits))
+    ).drop("_mono", "_part", "_offset")
+
+
+def stamp_batch(records: DataFrame, run_id: str | None = None, created_at: dt.datetime | None = None) -> DataFrame:
+    """Give every record of one fetched batch the same batch id, fetch time and a position.
+
+    Defaults: a fresh UUID and the current local time. Positions follow read order.
+    """
+    run = run_id or str(uuid.uuid4())
+    stamp = created_at or dt.datetime.now()
+    stamped = records.select(F.lit(run).alias("batch_id"),
+                             F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("fetched_at"), "*")
+    return with_positions(stamped)
+
+
 def stage_feed(feed: DataFrame) -> DataFrame:
     """Staging rows of landed feed records: one per distinct (batch_id, src_pos).
 
