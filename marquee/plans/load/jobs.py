@@ -76,10 +76,12 @@ def star_profile(wh: Warehouse, clean: DataFrame) -> dict[str, tuple[int, list[i
     return {name: (row[f"{name}_n"], sorted(row[f"{name}_b"])) for name in WAREHOUSE_TABLES}
 
 
-def load_star_batch(wh: Warehouse, star: StarBatch, run_id: str, log: AuditLog) -> None:
-    """Create or upsert the five tables of one batch's star, logging each under ``run_id``."""
+def load_star_batch(wh: Warehouse, star: StarBatch, run_id: str, log: AuditLog,
+                    tables: tuple[str, ...] = tuple(WAREHOUSE_TABLES)) -> None:
+    """Create or upsert ``tables`` (default all five, in load order) from one batch's star,
+    logging each under ``run_id``."""
     profile = star_profile(wh, star.clean)
-    for name in WAREHOUSE_TABLES:
+    for name in tables:
         rows = star.table(name)
         count, buckets = profile[name]
         stage = f"upsert_{name}" if wh.has(name) else f"load_{name}"
@@ -111,28 +113,25 @@ def _newest_star(wh: Warehouse) -> tuple[StarBatch, str]:
     return build_star(clean), run_id
 
 
+def _load_tables(spark: SparkSession, tables_dir: str, warehouse_dir: str | None,
+                 tables: tuple[str, ...]) -> Warehouse:
+    wh = _warehouse(spark, tables_dir, warehouse_dir)
+    log = AuditLog(spark)
+    try:
+        star, run_id = _newest_star(wh)
+        load_star_batch(wh, star, run_id, log, tables)
+    finally:
+        _flush(wh, log)
+    return wh
+
+
 def upsert_lookup_dims(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest batch's genre, country and director values into the dimensions.
 
     Insert-if-absent on the id (a hash of the text). Returns the three resulting tables,
     tagged by dimension.
     """
-    wh = _warehouse(spark, tables_dir, warehouse_dir)
-    star, run_id = _newest_star(wh)
-    log = AuditLog(spark)
-    try:
-        profile = star_profile(wh, star.clean)
-        for dimension in ("genre", "director", "country"):
-            name = f"dim_{dimension}"
-            with log.stage(run_id, f"upsert_{name}" if wh.has(name) else f"load_{name}") as st:
-                rows = star.table(name)
-                st.count_rows, buckets = profile[name]
-                if wh.has(name):
-                    upsert_table(wh, name, rows, buckets, trusted=True)
-                else:
-                    wh.replace(name, rows)
-    finally:
-        _flush(wh, log)
+    wh = _load_tables(spark, tables_dir, warehouse_dir, ("dim_genre", "dim_director", "dim_country"))
     parts = [wh.read(f"dim_{d}").select(F.lit(d).alias("dimension"), F.col(text).alias("value"),
                                         F.col(ident).alias("value_id"))
              for d, (text, ident) in LOOKUP_DIMS.items()]
@@ -141,42 +140,17 @@ def upsert_lookup_dims(spark: SparkSession, tables_dir: str, warehouse_dir: str
 
 def upsert_details(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest batch's title details into ``dim_details`` (overwrite matched codes, add new)."""
-    wh = _warehouse(spark, tables_dir, warehouse_dir)
-    star, run_id = _newest_star(wh)
-    log = AuditLog(spark)
-    try:
-        with log.stage(run_id, "upsert_dim_details" if wh.has("dim_details") else "load_dim_details") as st:
-            st.count_rows, buckets = star_profile(wh, star.clean)["dim_details"]
-            upsert_table(wh, "dim_details", star.dim_details, buckets, trusted=True)
-    finally:
-        _flush(wh, log)
-    return wh.read("dim_details")
+    return _load_tables(spark, tables_dir, warehouse_dir, ("dim_details",)).read("dim_details")
 
 
 def upsert_fact(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest batch's fact rows into ``fact_movie`` on the four-part key."""
-    wh = _warehouse(spark, tables_dir, warehouse_dir)
-    star, run_id = _newest_star(wh)
-    log = AuditLog(spark)
-    try:
-        with log.stage(run_id, "upsert_fact_movie" if wh.has("fact_movie") else "load_fact_movie") as st:
-            st.count_rows, buckets = star_profile(wh, star.clean)["fact_movie"]
-            upsert_table(wh, "fact_movie", star.fact_movie, buckets, trusted=True)
-    finally:
-        _flush(wh, log)
-    return wh.read("fact_movie")
+    return _load_tables(spark, tables_dir, warehouse_dir, ("fact_movie",)).read("fact_movie")
 
 
 def load_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the newest batch's star: dimensions first, then the fact; returns the resulting fact."""
-    wh = _warehouse(spark, tables_dir, warehouse_dir)
-    log = AuditLog(spark)
-    try:
-        star, run_id = _newest_star(wh)
-        load_star_batch(wh, star, run_id, log)
-    finally:
-        _flush(wh, log)
-    return wh.read("fact_movie")
+    return _load_tables(spark, tables_dir, warehouse_dir, tuple(WAREHOUSE_TABLES)).read("fact_movie")
 
 
 def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
