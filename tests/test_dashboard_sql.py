@@ -3,6 +3,7 @@
 import pytest
 
 from marquee.plans import dashboard, load_sql
+from tests.sql_check import assert_same
 
 QUERIES = [
     "kpi_panel", "kpi_by_genre", "kpi_labels", "movies_per_year", "budget_vs_gross", "duration_mix",
@@ -18,6 +19,4 @@ QUERIES = [
 def test_matches_sql(spark, name, which, request):
     tables_dir = request.getfixturevalue(which)
     df = getattr(dashboard, name)(spark, tables_dir)
-    from tests.oracle import assert_same
-
     assert_same(df, load_sql("marquee.plans.dashboard", name), tables_dir)

@@ -13,7 +13,7 @@ from marquee.plans.transform.cleaning import RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import build_star
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
-from tests.oracle import assert_same, normalize
+from tests.sql_check import assert_same, normalize
 
 PKG = "marquee.plans.load"
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")

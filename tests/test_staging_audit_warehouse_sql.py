@@ -3,7 +3,7 @@
 import pytest
 
 from marquee.plans import audit, load_sql, staging, warehouse
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (staging, "marquee.plans.staging", name) for name in [

@@ -7,7 +7,7 @@ from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming import daily_fetch_counts, refresh_from_staging, stream_ingest_feed, stream_ingest_payloads
 from tests.landing import land
-from tests.oracle import normalize
+from tests.sql_check import normalize
 
 
 def _rows(df):

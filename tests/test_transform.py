@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.impute import forward_fill
 from marquee.plans import load_sql, transform
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 PKG = "marquee.plans.transform"
 NAMES = ["unpivot_genres", "batch_fill_values", "forward_fill_dates", "clean_batch", "build_lookup_dims",
