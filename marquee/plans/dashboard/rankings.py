@@ -47,16 +47,22 @@ def recommend_by_age(spark: SparkSession, tables_dir: str, age: int = 7, k: int
 def recommend_all_ages(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The age recommendation for all seven bands in one pass.
 
-    Each genre row is routed to every band listing its genre through a join with the fixed
-    band table (about fifty rows), then ranked per band.
+    Ratings are first summed per (genre, title), exactly, in decimal. Only those partial sums
+    are routed to every band listing the genre (a join with the fixed band table of about
+    fifty rows) and combined per (band, title), so fact rows are never copied per band.
     """
     t = Tables(spark, tables_dir)
     bands = spark.createDataFrame(
         [(i, g) for i, (_, genres) in enumerate(AGE_BANDS, start=1) for g in genres],
         "band bigint, genre string")
     rows = with_details(with_lookup(t.fact_movie, t.dim_genre, "genre"), t.dim_details)
-    routed = rows.join(F.broadcast(bands), "genre")
-    return mean_ranking(routed, k, partition_by=["band"])
+    partial = rows.groupBy("genre", "title").agg(
+        F.sum(F.col("rating").cast("decimal(38,18)")).alias("_sum"), F.count("rating").alias("_n"))
+    per_band = (partial.join(F.broadcast(bands), "genre").groupBy("band", "title")
+                .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+                .withColumn("_exact", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))))
+    ranked = top_k(per_band, k, [F.col("_exact").desc_nulls_last(), F.col("title").asc()], partition_by=["band"])
+    return ranked.select("band", "rank", "title", F.col("_exact").cast("double").alias("avg_rating"))
 
 
 def top_per_genre_all(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

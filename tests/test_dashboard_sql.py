@@ -20,3 +20,19 @@ def test_matches_sql(spark, name, which, request):
     tables_dir = request.getfixturevalue(which)
     df = getattr(dashboard, name)(spark, tables_dir)
     assert_same(df, load_sql("marquee.plans.dashboard", name), tables_dir)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_all_ages_equals_each_age(spark, which, request):
+    tables_dir = request.getfixturevalue(which)
+    together = dashboard.recommend_all_ages(spark, tables_dir).collect()
+    for band, age in enumerate([5, 10, 16, 25, 35, 45, 70], start=1):
+        alone = [(r["rank"], r.title, round(r.avg_rating, 9)) for r in dashboard.recommend_by_age(spark, tables_dir, age).collect()]
+        mine = [(r["rank"], r.title, round(r.avg_rating, 9)) for r in together if r.band == band]
+        assert sorted(mine) == sorted(alone), band
+
+
+def test_age_35_equals_default_genre_list(spark, sf001):
+    a = dashboard.recommend_by_age(spark, sf001, 35).collect()
+    b = dashboard.top_in_genres(spark, sf001).collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b]
