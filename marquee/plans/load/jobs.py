@@ -70,7 +70,7 @@ def star_profile(wh: Warehouse, clean: DataFrame) -> dict[str, tuple[int, list[i
     aggs = [F.count("*").alias("fact_movie_n"), F.collect_set(code_bucket).alias("fact_movie_b"),
             F.count_distinct(details).alias("dim_details_n"), F.collect_set(code_bucket).alias("dim_details_b")]
     for dimension, (text, _) in LOOKUP_DIMS.items():
-        bucket = F.pmod(F.xxhash64(md5_hex(text)), F.lit(wh.buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(md5_hex(text)), F.lit(wh.buckets_of(f"dim_{dimension}"))).cast("int")
         aggs += [F.count_distinct(text).alias(f"dim_{dimension}_n"), F.collect_set(bucket).alias(f"dim_{dimension}_b")]
     row = clean.agg(*aggs).first()
     return {name: (row[f"{name}_n"], sorted(row[f"{name}_b"])) for name in WAREHOUSE_TABLES}

@@ -39,6 +39,8 @@ BUCKET_KEYS = {
     "fact_movie": FACT_KEY[0],
 }
 APPEND_ONLY = {"staged_titles": "run_id", "etl_log": None}
+# Small dimensions of a fixed vocabulary (a few dozen genres and countries) stay in one bucket.
+SINGLE_BUCKET = {"dim_genre", "dim_country"}
 
 
 class Warehouse:
@@ -87,9 +89,13 @@ class Warehouse:
             return schema
         return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
 
+    def buckets_of(self, name: str) -> int:
+        """Bucket count of a table: one for the small fixed dimensions, else the warehouse's."""
+        return 1 if name in SINGLE_BUCKET else self.buckets
+
     def bucket_of(self, name: str, col: str | None = None) -> F.Column:
-        key = col or BUCKET_KEYS[name]
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+        key = F.col(col or BUCKET_KEYS[name])
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets_of(name))).cast("int")
 
     # -- writes ----------------------------------------------------------------------------
     def _bucketed(self, name: str, rows: DataFrame) -> DataFrame:

@@ -88,3 +88,25 @@ def test_folded_replay_equals_run_by_run(spark, sf0001, workdir):
         assert normalize(folded.read(name).collect()) == normalize(stepwise.read(name).collect()), name
     assert normalize(folded.read("fact_movie").drop("row_id").collect()) == \
         normalize(stepwise.read("fact_movie").drop("row_id").collect())
+
+
+def test_failed_table_is_logged_and_stops_the_load(spark, sf0001, workdir):
+    from dataclasses import replace
+
+    from marquee.operators.reshape import newest_batch
+    from marquee.plans.transform.cleaning import BATCH_GROUP
+
+    clean = clean_rows(newest_batch(read_table(spark, sf0001, "staged_titles")), BATCH_GROUP).checkpoint()
+    star = build_star(clean)
+    # Division by zero fails under ANSI mode when the details table is written.
+    broken = replace(star, dim_details=star.dim_details.withColumn("title", (F.lit(1) / F.lit(0)).cast("string")))
+    wh = Warehouse(spark, f"{workdir}/wh", seed=sf0001)
+    log = AuditLog(spark)
+    with pytest.raises(Exception):
+        load_star_batch(wh, broken, "run-x", log)
+    assert [(e[1], e[2]) for e in log.entries] == [
+        ("upsert_dim_genre", "success"), ("upsert_dim_director", "success"), ("upsert_dim_country", "success"),
+        ("upsert_dim_details", "failed")]
+    failed = log.entries[-1]
+    assert failed[4] and failed[3] is None and failed[6] is None
+    assert not wh.written("fact_movie")
