@@ -21,7 +21,7 @@ from marquee.plans.ingest import stage_landed_feed
 from marquee.plans.transform.cleaning import BATCH_GROUP, RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import StarBatch, build_star
 from marquee.schemas import FACT_KEY, LOOKUP_DIMS, STAGING_COLUMNS, WAREHOUSE_TABLES
-from marquee.session import checkpoint_root, scratch_path
+from marquee.session import durable, scratch_path
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 
@@ -105,11 +105,11 @@ def _flush(wh: Warehouse, log: AuditLog) -> None:
 
 def _newest_star(wh: Warehouse) -> tuple[StarBatch, str]:
     """Clean the newest staged batch once (checkpointed), build its star, name its run."""
-    staged = wh.read("staged_titles")
-    batch = newest_batch(staged)
-    run_id = batch.select(F.min("run_id").alias("r")).first()["r"]
-    checkpoint_root(wh.spark)
-    clean = clean_rows(batch, BATCH_GROUP).checkpoint()
+    batch = newest_batch(wh.read("staged_titles"))
+    clean = durable(clean_rows(batch, BATCH_GROUP))
+    run_id = clean.select(F.min("run_id").alias("r")).first()["r"]
+    if run_id is None:  # no title of the batch has a genre, so no clean rows name the run
+        run_id = batch.select(F.min("run_id").alias("r")).first()["r"]
     return build_star(clean), run_id
 
 
@@ -220,8 +220,7 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
         return []
     if history is not None:
         rows = _with_newer_loaded_runs(wh, rows, history)
-    checkpoint_root(wh.spark)
-    clean = clean_rows(rows, RUN_GROUP).checkpoint()
+    clean = durable(clean_rows(rows, RUN_GROUP))
     star = build_star(clean)
     # One row per run: the per-run batch sizes are small driver-side metadata.
     details = F.struct(*[F.col(c) for c in ("imdb_code", "title", "type", "certificate_rating")])

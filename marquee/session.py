@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffles, splits skewed
 # join partitions and switches joins to broadcast only when runtime sizes prove it small.
@@ -46,3 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run's durable scratch data."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    The result reads the checkpoint files, so its lineage is cut and it survives lost
+    executors. ``df`` is cached while it is written so the checkpoint does not compute it a
+    second time; the cache is released afterwards.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import FACT_KEY, TABLE_SCHEMAS
-from marquee.session import checkpoint_root
+from marquee.session import durable
 from marquee.sources import fs
 from marquee.sources.tables import table_path
 
@@ -136,8 +136,7 @@ class Warehouse:
         ``merged`` usually reads the very buckets it replaces, so it is first materialized with
         a reliable checkpoint in the session's shared checkpoint folder.
         """
-        checkpoint_root(self.spark)
-        frozen = self._bucketed(name, merged).checkpoint()
+        frozen = durable(self._bucketed(name, merged))
         self._write(frozen, name, dynamic=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
