@@ -37,7 +37,7 @@ def mode_of(col: Column | str) -> Column:
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
-                 coarse: Sequence[str], fine: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+                 coarse: Sequence[str], fine: Sequence[str], block_rows: int | None = None) -> DataFrame:
     """Replace each null in ``columns`` by the nearest earlier non-null value of its group.
 
     Rows are ordered by ``coarse + fine`` within each ``partition_by`` group; leading nulls stay
@@ -45,12 +45,13 @@ def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[s
     integer position.
 
     A plain window over the whole group would put a whole group in one task. Instead, rows are
-    cut into blocks of at most ``block_rows`` consecutive positions: (1) each block's last
+    cut into blocks of at most ``block_rows`` (default ``BLOCK_ROWS``) consecutive positions: (1) each block's last
     non-null value is aggregated, (2) a running "last non-null" over those small block summaries
     gives each block its carry-in, and (3) each block is filled by a bounded window and falls
     back on its carry-in.
     """
     partition_by, coarse, fine = list(partition_by), list(coarse), list(fine)
+    block_rows = block_rows or BLOCK_ROWS
     block_key = [*partition_by, *coarse, "_blk"]
     rows = df.withColumn("_blk", F.expr(f"{fine[0]} div {int(block_rows)}"))
     order = F.col(fine[0]) if len(fine) == 1 else F.struct(*fine)

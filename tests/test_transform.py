@@ -71,3 +71,11 @@ def test_newest_batch_of_two_runs(spark, sf0001, workdir):
     pq.write_table(both, f"{workdir}/staged_titles.parquet")
     for name in ["clean_batch", "build_lookup_dims", "build_details_dim"]:
         assert_same(getattr(transform, name)(spark, workdir), load_sql(PKG, name), workdir)
+
+
+def test_small_blocks_on_real_runs(spark, sf001, monkeypatch):
+    from marquee.operators import impute
+
+    monkeypatch.setattr(impute, "BLOCK_ROWS", 7)
+    for name in ["forward_fill_dates", "clean_batch"]:
+        assert_same(getattr(transform, name)(spark, sf001), load_sql(PKG, name), sf001)
