@@ -5,6 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from marquee.schemas import TABLE_SCHEMAS
+from marquee.sources import fs
 
 
 def table_path(base: str, name: str) -> str:
@@ -12,8 +16,20 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read table ``name`` from ``base``: a ``<name>.parquet`` file or folder, or else a table
+    folder ``<name>/`` as the warehouse writes it (partitioned by bucket or by run), returned
+    in its declared columns."""
+    path = table_path(base, name)
+    folder = f"{base.rstrip('/')}/{name}"
+    if not fs.exists(spark, path) and fs.exists(spark, folder):
+        schema = TABLE_SCHEMAS.get(name)
+        if schema is None:
+            return spark.read.parquet(folder)
+        # Staging and the log are stored as declared; the other tables add their bucket column.
+        stored = schema if name in ("staged_titles", "etl_log") else T.StructType(
+            [*schema.fields, T.StructField("key_bucket", T.IntegerType())])
+        return spark.read.schema(stored).parquet(folder).select(*schema.fieldNames())
+    return spark.read.parquet(path)
 
 
 class Tables:

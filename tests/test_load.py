@@ -110,3 +110,17 @@ def test_failed_table_is_logged_and_stops_the_load(spark, sf0001, workdir):
     failed = log.entries[-1]
     assert failed[4] and failed[3] is None and failed[6] is None
     assert not wh.written("fact_movie")
+
+
+def test_dashboards_read_a_loaded_warehouse(spark, sf0001, workdir):
+    from marquee.plans import dashboard
+
+    root = f"{workdir}/wh"
+    load.run_etl(spark, sf0001, root)
+    wh = Warehouse(spark, root)
+    for name in ["fact_movie", "dim_genre", "dim_country", "dim_director", "dim_details", "etl_log"]:
+        wh.read(name).write.parquet(f"{workdir}/flat/{name}.parquet")
+    for query in ["kpi_by_genre", "top_per_genre_all", "movie_view", "director_profile"]:
+        got = normalize(getattr(dashboard, query)(spark, root).collect())
+        want = normalize(getattr(dashboard, query)(spark, f"{workdir}/flat").collect())
+        assert got == want, query
