@@ -13,7 +13,7 @@ from marquee.sources.payloads import split_payloads
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 
-QUARANTINE_SCHEMA = "batch_id string, src_pos bigint, reason string, payload string"
+__all__ = ["ingest_feed", "ingest_payloads", "quarantine_payloads", "stage_landed_feed", "stage_payloads", "unstaged"]
 
 
 def unstaged(landed: DataFrame, wh: Warehouse) -> DataFrame:
