@@ -90,8 +90,12 @@ def scale_millions(x: Column | str, places: int = 2) -> Column:
 
 
 def format_fixed(x: Column | str, places: int) -> Column:
-    """Round half away from zero and print with exactly ``places`` decimals, no separators."""
-    return F.format_string(f"%.{places}f", F.round(_col(x), places))
+    """Round half away from zero and print with exactly ``places`` decimals, no separators.
+
+    A null stays null (the formatter alone would print a truncated "null").
+    """
+    v = _col(x)
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", F.round(v, places)))
 
 
 def exact_mean(x: Column | str) -> Column:
