@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators.audit import AuditLog
 from marquee.schemas import STAGING_SCHEMA
-from marquee.session import scratch_path
+from marquee.session import durable, scratch_path
 from marquee.sources.feed import stage_feed
-from marquee.sources.payloads import split_payloads
+from marquee.sources.payloads import checked_payloads, split_checked, split_payloads
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 
@@ -73,8 +73,8 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_payloads(wh: Warehouse, payloads: DataFrame, log: AuditLog) -> None:
     """Stage the valid payloads of batches not yet staged and quarantine the rest; log per batch."""
-    fresh = unstaged(payloads, wh)
-    valid, rejected = split_payloads(fresh)
+    # Validated once and materialized: staging, quarantine and the counts all read it.
+    valid, rejected = split_checked(durable(checked_payloads(unstaged(payloads, wh))))
     wh.append("staged_titles", valid)
     rejected.write.mode("append").parquet(wh.path("quarantine"))
     counts = valid.groupBy(F.col("run_id").alias("batch_id")).count()

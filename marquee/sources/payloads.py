@@ -82,19 +82,30 @@ def with_reason(payloads: DataFrame, text: str = "payload") -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def staged_from_variant(valid: DataFrame) -> DataFrame:
-    """Staging leaves read from the parsed record; types are already checked, so casts are exact."""
+def checked_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per distinct (batch_id, src_pos): its reason (null when valid), the original
+    text, and the staging columns read from the record (null for an invalid payload).
+
+    Leaves are read with ``try_variant_get``; for a valid payload its types are already checked,
+    so the reads are exact.
+    """
+    checked = with_reason(payloads.dropDuplicates(["batch_id", "src_pos"]))
     types = dict(STAGED_LEAVES)
-    leaves = [F.variant_get(F.col("_v"), LEAF_PATHS[name][0], types[name].simpleString()).alias(name)
-              if name in LEAF_PATHS else F.lit(None).cast(types[name]).alias(name)
+    valid = F.col("reason").isNull()
+    leaves = [F.when(valid, F.try_variant_get(F.col("_v"), LEAF_PATHS[name][0], types[name].simpleString()))
+              .alias(name) if name in LEAF_PATHS else F.lit(None).cast(types[name]).alias(name)
               for name, _ in STAGED_LEAVES]
-    return valid.select(*leaves, F.col("batch_id").alias("run_id"), F.col("landed_at").alias("created_at"),
-                        "src_pos").select(*STAGING_COLUMNS)
+    return checked.select("batch_id", "src_pos", "landed_at", "payload", "reason", *leaves)
 
 
-def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staging rows of valid payloads, quarantine rows of invalid ones), one per (batch_id, src_pos)."""
-    checked = with_reason(payloads.dropDuplicates(["batch_id", "src_pos"]))
-    valid = staged_from_variant(checked.where(F.col("reason").isNull()))
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staging rows of the valid payloads, quarantine rows of the invalid ones)."""
+    valid = (checked.where(F.col("reason").isNull())
+             .withColumnsRenamed({"batch_id": "run_id", "landed_at": "created_at"}).select(*STAGING_COLUMNS))
     rejected = checked.where(F.col("reason").isNotNull()).select("batch_id", "src_pos", "reason", "payload")
     return valid, rejected
+
+
+def split_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staging rows of valid payloads, quarantine rows of invalid ones), one per (batch_id, src_pos)."""
+    return split_checked(checked_payloads(payloads))
