@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution coalesces small shuffles, splits skewed
@@ -49,16 +48,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` with a reliable checkpoint in the shared checkpoint folder.
+def durable(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    The result reads the checkpoint files, so its lineage is cut and it survives lost
-    executors. ``df`` is cached while it is written so the checkpoint does not compute it a
-    second time; the cache is released afterwards.
+    The result reads those files, so its lineage is cut, it is computed once however often it
+    is used, and it survives lost executors. Parquet is columnar and compressed, which makes
+    it cheaper to write and read than a row-serialized RDD checkpoint.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
