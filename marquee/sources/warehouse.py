@@ -2,7 +2,8 @@
 
 Each warehouse table lives in ``<root>/<table>/`` partitioned by ``key_bucket``, a hash of the
 table's merge key modulo a fixed bucket count. An upsert reads only the buckets the batch
-touches (partition pruning), merges them, cuts the lineage with a reliable checkpoint and
+touches (partition pruning), merges them, cuts the lineage by materializing the result as
+Parquet in the shared checkpoint folder and
 overwrites just those buckets (dynamic partition overwrite). The bucket count must stay the same
 for the life of a warehouse.
 
@@ -134,7 +135,7 @@ class Warehouse:
         """Overwrite only the buckets present in ``merged``.
 
         ``merged`` usually reads the very buckets it replaces, so it is first materialized with
-        a reliable checkpoint in the session's shared checkpoint folder.
+        Parquet in the session's shared checkpoint folder.
         """
         frozen = durable(self._bucketed(name, merged))
         self._write(frozen, name, dynamic=True)
