@@ -3,9 +3,9 @@
 Each warehouse table lives in ``<root>/<table>/`` partitioned by ``key_bucket``, a hash of the
 table's merge key modulo a fixed bucket count. An upsert reads only the buckets the batch
 touches (partition pruning), merges them, cuts the lineage by materializing the result as
-Parquet in the shared checkpoint folder and
-overwrites just those buckets (dynamic partition overwrite). The bucket count must stay the same
-for the life of a warehouse.
+Parquet in the shared checkpoint folder, and overwrites just those buckets (dynamic partition
+overwrite). The bucket count must stay the same for the life of a warehouse; the small fixed
+genre and country dimensions use one bucket.
 
 A warehouse may start from a read-only folder of tables (``seed``): until a table is first
 written under the root, reads fall back on ``<seed>/<table>.parquet``. Append-only tables
