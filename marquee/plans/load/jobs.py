@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.functions.keys import md5_hex
 from marquee.operators import merge
 from marquee.operators.audit import AuditLog
-from marquee.operators.reshape import drop_copies, newest_batch
+from marquee.operators.reshape import newest_batch
 from marquee.plans.ingest import stage_landed_feed
 from marquee.plans.transform.cleaning import BATCH_GROUP, RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import StarBatch, build_star
@@ -198,7 +198,7 @@ def _with_newer_loaded_runs(wh: Warehouse, rows: DataFrame, history: DataFrame)
     if not run_ids:
         return rows
     again = history.where(F.col("run_id").isin(run_ids)).select(*STAGING_COLUMNS)
-    return drop_copies(rows.unionByName(again), ["run_id", "src_pos"])
+    return rows.unionByName(again)
 
 
 def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None) -> list[str]:
@@ -213,7 +213,9 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
     per new run and table is written, named as the sequential load would name it. Returns the
     new run ids, oldest first.
     """
-    rows = drop_copies(staged.select(*STAGING_COLUMNS), ["run_id", "src_pos"])
+    # Copies of a staged row (same run and position) need no separate pass: cleaning keeps one
+    # row per title and run, and copies are identical.
+    rows = staged.select(*STAGING_COLUMNS)
     new_runs = [r.run_id for r in rows.select("run_id", "created_at").distinct()
                 .orderBy("created_at", "run_id").collect()]
     if not new_runs:
