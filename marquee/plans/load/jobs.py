@@ -19,7 +19,7 @@ from marquee.operators.audit import AuditLog
 from marquee.operators.reshape import newest_batch
 from marquee.plans.ingest import stage_landed_feed
 from marquee.plans.transform.cleaning import BATCH_GROUP, RUN_GROUP, clean_rows
-from marquee.plans.transform.jobs import StarBatch, build_star
+from marquee.plans.transform.jobs import StarBatch, build_star, transform_newest
 from marquee.schemas import FACT_KEY, LOOKUP_DIMS, STAGING_COLUMNS, WAREHOUSE_TABLES
 from marquee.session import durable, scratch_path
 from marquee.sources.tables import read_table
@@ -104,7 +104,7 @@ def _flush(wh: Warehouse, log: AuditLog) -> None:
 
 
 def _newest_star(wh: Warehouse) -> tuple[StarBatch, str]:
-    """Clean the newest staged batch once (checkpointed), build its star, name its run."""
+    """Clean the newest staged batch once (materialized), build its star, name its run."""
     batch = newest_batch(wh.read("staged_titles"))
     clean = durable(clean_rows(batch, BATCH_GROUP))
     run_id = clean.select(F.min("run_id").alias("r")).first()["r"]
@@ -165,9 +165,7 @@ def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = No
     run_id = None
     try:
         stage_landed_feed(wh, read_table(spark, tables_dir, "feed_records"), log)
-        with log.stage(None, "transform") as st:
-            star, run_id = _newest_star(wh)
-            st.count_rows = star.clean.count()
+        star, run_id = transform_newest(wh, log)
         load_star_batch(wh, star, run_id, log)
     finally:
         log.assign_run(run_id)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.keys import sha256_hex
+from marquee.operators.audit import AuditLog
 from marquee.operators.build import build_dimension, details_dim, fact_rows, lookup_dim, lookup_dims_tagged
 from marquee.operators.reshape import newest_batch
 from marquee.plans.transform.cleaning import (
@@ -18,7 +19,9 @@ from marquee.plans.transform.cleaning import (
     fill_statistics,
     genre_rows,
 )
+from marquee.session import durable, scratch_path
 from marquee.sources.tables import Tables
+from marquee.sources.warehouse import Warehouse
 
 
 @dataclass
@@ -94,6 +97,32 @@ def build_director_dim_sha256(spark: SparkSession, tables_dir: str) -> DataFrame
     return build_dimension(clean, ["director"], "director_key", sha256_hex)
 
 
-def transform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows of the newest batch keyed by dimension hashes (row ids are random UUIDs)."""
-    return build_star(clean_newest(Tables(spark, tables_dir).staged_titles)).fact_movie
+def transform_newest(wh: Warehouse, log: AuditLog) -> tuple[StarBatch, str]:
+    """Clean the newest staged batch of ``wh`` once (materialized) and build its star.
+
+    Logs a ``transform`` row with the number of cleaned rows (or a failed row, then raises).
+    Returns the star and the run id it is logged under (the smallest run id of the batch).
+    """
+    batch = newest_batch(wh.read("staged_titles"))
+    run_id = batch.select(F.min("run_id").alias("r")).first()["r"]
+    log.assign_run(run_id)
+    with log.stage(run_id, "transform") as st:
+        clean = durable(clean_rows(batch, BATCH_GROUP))
+        st.count_rows = clean.count()
+    return build_star(clean), run_id
+
+
+def transform_batch(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Fact rows of the newest batch keyed by dimension hashes (row ids are random UUIDs).
+
+    The four dimensions are built alongside (``transform_newest``) and the stage is logged in
+    the audit log of ``warehouse_dir`` (a scratch warehouse over ``tables_dir`` by default).
+    """
+    wh = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), seed=tables_dir)
+    log = AuditLog(spark)
+    try:
+        star, _ = transform_newest(wh, log)
+    finally:
+        if log.entries:
+            wh.append("etl_log", log.rows())
+    return star.fact_movie

@@ -79,3 +79,12 @@ def test_small_blocks_on_real_runs(spark, sf001, monkeypatch):
     monkeypatch.setattr(impute, "BLOCK_ROWS", 7)
     for name in ["forward_fill_dates", "clean_batch"]:
         assert_same(getattr(transform, name)(spark, sf001), load_sql(PKG, name), sf001)
+
+
+def test_transform_batch_logs_its_stage(spark, sf0001, workdir):
+    fact = transform.transform_batch(spark, sf0001, workdir).cache()
+    # Only the rows this run appended under the warehouse root, not the starting log.
+    own = spark.read.parquet(f"{workdir}/etl_log").where("stage = 'transform'").collect()
+    assert len(own) == 1 and own[0].status == "success" and own[0].count_rows == fact.count()
+    newest = transform.clean_batch(spark, sf0001).select("run_id").distinct().collect()
+    assert own[0].run_id == min(r.run_id for r in newest)
