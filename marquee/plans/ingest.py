@@ -37,7 +37,8 @@ def stage_landed_feed(wh: Warehouse, landed: DataFrame, log: AuditLog) -> DataFr
         fresh = unstaged(landed, wh)
         st.count_rows = fresh.count()
     with log.stage(None, "save_to_staging_area") as st:
-        rows = stage_feed(fresh)
+        # Flattened once and materialized, so counting and appending do not repeat the work.
+        rows = durable(stage_feed(fresh), "staging-batch")
         st.count_rows = rows.count()
         wh.append("staged_titles", rows)
     return rows
