@@ -14,3 +14,10 @@ def test_query_command_writes_parquet(spark, sf0001, workdir):
     rows = spark.read.parquet(f"{workdir}/out").orderBy("rank").collect()
     expected = catalog.run(spark, "recommend_by_age", sf0001, age=35).orderBy("rank").collect()
     assert [tuple(r) for r in rows] == [tuple(r) for r in expected]
+
+
+def test_etl_command_loads_a_warehouse(spark, sf0001, workdir, capsys):
+    main(["etl", "--tables", sf0001, "--warehouse", f"{workdir}/wh"])
+    assert "fact_movie rows:" in capsys.readouterr().out
+    stages = {r.stage for r in spark.read.parquet(f"{workdir}/wh/etl_log").collect()}
+    assert {"extract", "save_to_staging_area", "transform", "upsert_fact_movie"} <= stages
