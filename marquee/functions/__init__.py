@@ -8,6 +8,7 @@ from marquee.functions.movie import (
     anniversary_flag,
     duration_class,
     exact_mean,
+    exact_sum,
     format_fixed,
     genre_match,
     round_half_up,
@@ -22,6 +23,7 @@ __all__ = [
     "anniversary_flag",
     "duration_class",
     "exact_mean",
+    "exact_sum",
     "format_fixed",
     "genre_match",
     "hash_key",

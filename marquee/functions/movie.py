@@ -105,3 +105,8 @@ def exact_mean(x: Column | str) -> Column:
     decimal sum is exact for the rating's magnitude and precision.
     """
     return F.avg(_col(x).cast("decimal(38,18)"))
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Sum of non-null values in decimal, so that equal sums compare equal in any row order."""
+    return F.sum(_col(x).cast("decimal(28,10)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -30,24 +31,22 @@ class AuditLog:
     spark: SparkSession
     entries: list[tuple] = field(default_factory=list)
 
-    def record(self, run_id: str, stage: str, status: str, count_rows: int | None = None,
-               error_msg: str | None = None, start: dt.datetime | None = None,
-               end: dt.datetime | None = None) -> None:
-        end_ts = end or dt.datetime.now()
-        duration = (end - start).total_seconds() if start and end else None
-        self.entries.append((run_id, stage, status, count_rows, error_msg, end_ts, duration))
+    def record(self, run_id: str | None, stage: str, outcome: str, rows_in: int | None = None,
+               seconds: float | None = None, error: Exception | None = None) -> None:
+        message = f"{type(error).__name__}: {error}" if error else None
+        self.entries.append((run_id, stage, outcome, rows_in, message, dt.datetime.now(), seconds))
 
     @contextmanager
     def stage(self, run_id: str | None, stage: str):
         """Time a stage; on error log it as failed under its own name and re-raise."""
         rec = StageRecord()
-        start = dt.datetime.now()
+        began = time.monotonic()
         try:
             yield rec
-        except Exception as exc:
-            self.record(run_id, stage, FAILED, error_msg=f"{type(exc).__name__}: {exc}")
+        except Exception as error:
+            self.record(run_id, stage, FAILED, error=error)
             raise
-        self.record(run_id, stage, SUCCESS, rec.count_rows, start=start, end=dt.datetime.now())
+        self.record(run_id, stage, SUCCESS, rec.count_rows, time.monotonic() - began)
 
     def assign_run(self, run_id: str | None) -> None:
         """Give entries logged before the run id was known (``None``) that run id."""

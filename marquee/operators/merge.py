@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.keys import row_id
 from marquee.schemas import DETAILS_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_LINEAGE, FACT_MEASURES
 
 
@@ -57,8 +56,8 @@ def upsert_details(target: DataFrame, source: DataFrame) -> DataFrame:
 
 def upsert_fact(target: DataFrame, source: DataFrame, earliest_lineage: bool = False) -> DataFrame:
     """Upsert on the four-part key: matched rows take the source measures and keep their lineage
-    (run_id, created_at, row_id); unmatched source rows are added with a new row id. Nothing is
-    deleted, so a changed director or country adds rows. Null key parts never match.
+    (run_id, created_at, row_id); unmatched source rows are added without a row id, which the
+    warehouse gives them when it writes. Nothing is deleted, so a changed director or country adds rows. Null key parts never match.
 
     With ``earliest_lineage``, a matched row whose source run is older than the run recorded in
     its lineage takes the source's run_id and created_at (its row_id stays): the older run
@@ -82,7 +81,7 @@ def upsert_fact(target: DataFrame, source: DataFrame, earliest_lineage: bool = F
                 cols.append(F.col(c))
         updated = joined.select(*cols)
         added = source.join(target.select(*FACT_KEY), FACT_KEY, "left_anti")
-    added = added.withColumn("row_id", row_id())
+    added = added.withColumn("row_id", F.lit(None).cast("string"))
     return updated.unionByName(added.select(*FACT_COLUMNS))
 
 

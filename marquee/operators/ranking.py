@@ -32,11 +32,6 @@ def filter_range(df: DataFrame, column: str, lo=None, hi=None) -> DataFrame:
     return df
 
 
-def exclude_nulls(df: DataFrame, column: str) -> DataFrame:
-    """All members except null."""
-    return df.where(F.col(column).isNotNull())
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank",
           partition_by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order`` (per ``partition_by`` group), numbered 1..k in ``rank_col``.

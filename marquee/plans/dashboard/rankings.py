@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.movie import AGE_BANDS, SHORT_MOVIE_MAX_MINUTES, age_band, anniversary_flag
+from marquee.functions.movie import AGE_BANDS, SHORT_MOVIE_MAX_MINUTES, age_band, anniversary_flag, exact_sum
 from marquee.operators.ranking import filter_members, mean_ranking, top_k
 from marquee.operators.star import with_details, with_lookup
 from marquee.sources.tables import Tables
@@ -106,15 +106,16 @@ def top_by_rating_sum(spark: SparkSession, tables_dir: str, genres: Sequence[str
     t = Tables(spark, tables_dir)
     rows = with_lookup(t.fact_movie, t.dim_genre, "genre", genres)
     scores = (rows.where(F.col("imdb_code").isNotNull())
-              .groupBy("imdb_code").agg(F.sum("rating").alias("score")))
+              .groupBy("imdb_code").agg(exact_sum("rating").alias("score")))
     picked = top_k(scores, k, [F.col("score").desc_nulls_last(), F.col("imdb_code").asc()]).select("imdb_code")
     # At most k codes: a proven bound for the broadcast.
     chosen = rows.join(F.broadcast(picked), "imdb_code", "left_semi")
     chosen = filter_members(chosen, "release_year", years)
-    sums = with_details(chosen, t.dim_details).groupBy("title").agg(F.sum("rating").alias("rating_sum"))
+    sums = with_details(chosen, t.dim_details).groupBy("title").agg(exact_sum("rating").alias("rating_sum"))
     # At most k codes, so at most a few titles: one ordered window is cheap.
     order = Window.orderBy(F.col("rating_sum").desc_nulls_last(), F.col("title").asc())
-    return sums.select(F.row_number().over(order).cast("bigint").alias("rank"), "title", "rating_sum")
+    return sums.select(F.row_number().over(order).cast("bigint").alias("rank"), "title",
+                       F.col("rating_sum").cast("double").alias("rating_sum"))
 
 
 def _director_votes(t: Tables, members: Sequence[str] | None) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.audit import AuditLog
 from marquee.schemas import STAGING_SCHEMA
 from marquee.session import durable, scratch_path
+from marquee.sources import fs
 from marquee.sources.feed import stage_feed
 from marquee.sources.payloads import checked_payloads, split_checked, split_payloads
 from marquee.sources.tables import read_table
@@ -19,16 +22,18 @@ __all__ = ["ingest_feed", "ingest_payloads", "quarantine_payloads", "stage_lande
 def unstaged(landed: DataFrame, wh: Warehouse) -> DataFrame:
     """Landed rows whose (batch_id, src_pos) is not staged yet (a batch's id becomes its run id).
 
-    Only staging rows of the batches at hand are read: their ids (a handful per landing) become
-    a filter that prunes the run partitions of the staging table. Checking rows rather than
-    whole batches means a batch that arrives in several pieces is still staged completely.
+    Checking rows rather than whole batches means a batch that arrives in several pieces is
+    still staged completely. Only staging rows of the batches at hand take part in the check.
     """
-    batches = [r.batch_id for r in landed.select("batch_id").distinct().collect()]
-    if not batches:
-        return landed
-    known = (wh.read("staged_titles").where(F.col("run_id").isin(batches))
-             .select(F.col("run_id").alias("batch_id"), "src_pos"))
-    return landed.join(known, ["batch_id", "src_pos"], "left_anti")
+    batches = landed.select(F.col("batch_id").alias("run_id")).distinct()
+    known = wh.read("staged_titles").select("run_id", "src_pos").join(batches, "run_id", "left_semi")
+    return landed.join(known.withColumnRenamed("run_id", "batch_id"), ["batch_id", "src_pos"], "left_anti")
+
+
+def newest_run_id(wh: Warehouse) -> str:
+    """The newest staged run, or a new id while nothing is staged, so that every log row has one."""
+    newest = wh.read("staged_titles").select(F.max_by("run_id", "created_at").alias("r")).first()["r"]
+    return newest or str(uuid.uuid4())
 
 
 def stage_landed_feed(wh: Warehouse, landed: DataFrame, log: AuditLog) -> DataFrame:
@@ -61,8 +66,7 @@ def ingest_feed(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
         stage_landed_feed(wh, read_table(spark, tables_dir, "feed_records"), log)
     finally:
         if log.entries:
-            newest = wh.read("staged_titles").select(F.max_by("run_id", "created_at").alias("r")).first()["r"]
-            log.assign_run(newest)
+            log.assign_run(newest_run_id(wh))
             wh.append("etl_log", log.rows())
     return _own_staging(wh)
 
@@ -73,9 +77,13 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_payloads(wh: Warehouse, payloads: DataFrame, log: AuditLog) -> None:
-    """Stage the valid payloads of batches not yet staged and quarantine the rest; log per batch."""
+    """Stage valid payloads and quarantine the rest, skipping those already in either; log per batch."""
+    fresh = unstaged(payloads, wh)
+    if fs.exists(wh.spark, wh.path("quarantine")):
+        seen = wh.spark.read.parquet(wh.path("quarantine")).select("batch_id", "src_pos")
+        fresh = fresh.join(seen, ["batch_id", "src_pos"], "left_anti")
     # Validated once and materialized: staging, quarantine and the counts all read it.
-    valid, rejected = split_checked(durable(checked_payloads(unstaged(payloads, wh))))
+    valid, rejected = split_checked(durable(checked_payloads(fresh)))
     wh.append("staged_titles", valid)
     rejected.write.mode("append").parquet(wh.path("quarantine"))
     counts = valid.groupBy(F.col("run_id").alias("batch_id")).count()

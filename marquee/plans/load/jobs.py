@@ -17,7 +17,7 @@ from marquee.functions.keys import md5_hex
 from marquee.operators import merge
 from marquee.operators.audit import AuditLog
 from marquee.operators.reshape import newest_batch
-from marquee.plans.ingest import stage_landed_feed
+from marquee.plans.ingest import newest_run_id, stage_landed_feed
 from marquee.plans.transform.cleaning import BATCH_GROUP, RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import StarBatch, build_star, transform_newest
 from marquee.schemas import FACT_KEY, LOOKUP_DIMS, STAGING_COLUMNS, WAREHOUSE_TABLES
@@ -168,7 +168,7 @@ def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = No
         star, run_id = transform_newest(wh, log)
         load_star_batch(wh, star, run_id, log)
     finally:
-        log.assign_run(run_id)
+        log.assign_run(run_id or newest_run_id(wh))
         _flush(wh, log)
     return wh.read("fact_movie")
 
@@ -199,7 +199,8 @@ def _with_newer_loaded_runs(wh: Warehouse, rows: DataFrame, history: DataFrame)
     return rows.unionByName(again)
 
 
-def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None) -> list[str]:
+def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None,
+                from_scratch: bool = False) -> list[str]:
     """Apply staged runs to the warehouse as if loaded one by one, oldest first.
 
     Each run is cleaned on its own (its own statistics and forward fill). Applying upserts in
@@ -207,7 +208,8 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
     fold into one merge per table: dimensions insert every new id, details take each code's
     latest run, and the fact takes each key's first lineage and latest measures. With
     ``history`` (the whole staging table), runs that arrive after newer runs were loaded are
-    folded again with those runs, so arrival order does not change the result. One audit row
+    folded again with those runs, so arrival order does not change the result. With
+    ``from_scratch``, tables that exist already are replaced. One audit row
     per new run and table is written, named as the sequential load would name it. Returns the
     new run ids, oldest first.
     """
@@ -228,7 +230,7 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
         F.count("*").alias("fact_movie"), F.count_distinct(details).alias("dim_details"),
         *[F.count_distinct(text).alias(f"dim_{d}") for d, (text, _) in LOOKUP_DIMS.items()]).collect()
     counts = {name: {r.run_id: r[name] for r in sizes} for name in WAREHOUSE_TABLES}
-    existed = {name: wh.has(name) for name in WAREHOUSE_TABLES}
+    existed = {name: not from_scratch and wh.has(name) for name in WAREHOUSE_TABLES}
     folded = {
         "dim_genre": star.dim_genre,
         "dim_country": star.dim_country,
@@ -245,7 +247,7 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
             else:
                 wh.replace(name, folded[name])
         except Exception as exc:
-            log.record(new_runs[-1], stage, "failed", error_msg=f"{type(exc).__name__}: {exc}")
+            log.record(new_runs[-1], stage, "failed", error=exc)
             raise
     for i, run in enumerate(new_runs):
         for name in WAREHOUSE_TABLES:
@@ -257,13 +259,13 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
 def rebuild_warehouse(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the star from scratch by replaying every staged run in (created_at, run_id) order.
 
-    Reads only the staging table; the first run creates the tables. Returns the final fact.
+    Reads only the staging table and replaces any tables in ``warehouse_dir``. Returns the final fact.
     """
     wh = _warehouse(spark, tables_dir, warehouse_dir, seeded=False)
     staged = read_table(spark, tables_dir, "staged_titles")
     log = AuditLog(spark)
     try:
-        replay_runs(wh, staged, log)
+        replay_runs(wh, staged, log, from_scratch=True)
     finally:
         _flush(wh, log)
     return wh.read("fact_movie")

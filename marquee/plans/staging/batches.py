@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.reshape import drop_copies, keep_last, newest_batch
@@ -67,6 +67,12 @@ def staging_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.select("run_id", "column_name", "null_count", "row_count")
 
 
+def _micros(column: str) -> Column:
+    """Microseconds of a zone-free timestamp since 1970, the same in every session time zone."""
+    return F.expr(f"CAST(CAST(CAST({column} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ'1970-01-01' AS INTERVAL SECOND)"
+                  " AS DECIMAL(18,6)) * 1000000").cast("bigint")
+
+
 def feed_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed batch: fetch and landing time, delay, size, repeated landings and lateness.
 
@@ -83,12 +89,11 @@ def feed_landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("n").alias("landings"))
     # Batches ordered by fetch time, newest first: the earliest landing among strictly newer fetches.
     newer = Window.orderBy(F.col("_fetch_key")).rangeBetween(Window.unboundedPreceding, -1)
-    flagged = (batches.withColumn("_fetch_key", -F.unix_micros(F.col("fetched_at").cast("timestamp")))
+    flagged = (batches.withColumn("_fetch_key", -_micros("fetched_at"))
                .withColumn("_newer_landing", F.min("landed_at").over(newer)))
     return flagged.select(
         "batch_id", "fetched_at", "landed_at",
-        ((F.unix_micros(F.col("landed_at").cast("timestamp"))
-          - F.unix_micros(F.col("fetched_at").cast("timestamp"))) / F.lit(1e6)).alias("lag_seconds"),
+        ((_micros("landed_at") - _micros("fetched_at")) / F.lit(1e6)).alias("lag_seconds"),
         "row_count", "landings",
         F.coalesce(F.col("_newer_landing") < F.col("landed_at"), F.lit(False)).alias("late"))
 

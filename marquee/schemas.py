@@ -37,9 +37,6 @@ RECORD_SCHEMA = _struct(
     worldwideGross=_struct(total=_struct(amount=D, currency=S)),
 )
 
-# Top-level record fields that staging keeps.
-RECORD_FIELDS = [f.name for f in RECORD_SCHEMA.fields]
-
 # How many list positions staging keeps for each list in a record.
 RECORD_LIST_WIDTHS = {"genres.genres": 8, "directors": 1, "directors.credits": 2}
 
@@ -79,26 +76,6 @@ STAGING_COLUMNS = STAGING_SCHEMA.fieldNames()
 def genre_slot(i: int) -> str:
     return f"genres_genres_{i}_text"
 
-
-# Staging column -> cleaned column, for the columns that the warehouse uses.
-CLEAN_RENAMES = {
-    "id": "imdb_code",
-    "titleText_text": "title",
-    "titleType_id": "type",
-    "certificate_rating": "certificate_rating",
-    "releaseDate_year": "release_year",
-    "releaseDate_month": "release_month",
-    "releaseDate_day": "release_day",
-    "releaseDate_country_text": "country",
-    "ratingsSummary_aggregateRating": "rating",
-    "ratingsSummary_voteCount": "votecount",
-    "directors_0_credits_0_name_nameText_text": "director",
-    "productionBudget_budget_amount": "productionBudget_amount",
-    "productionBudget_budget_currency": "productionBudget_currency",
-    "worldwideGross_total_amount": "worldwideGross_amount",
-    "worldwideGross_total_currency": "worldwideGross_currency",
-}
-
 CLEAN_SCHEMA = _struct(
     run_id=S,
     created_at=TS,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,17 +34,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep durable intermediate data (checkpoints, stream progress, scratch warehouses)
     under it. Where the session names none, it is placed under the session's table warehouse
-    location (``spark.sql.warehouse.dir``), which a cluster points at shared storage too.
+    location (``spark.sql.warehouse.dir``). On a cluster that must be shared storage: a local
+    folder is refused, because every executor would write to a disk of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        require_shared(root, spark.sparkContext.master)
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def require_shared(path: str, master: str) -> None:
+    """Fail if executors of a session on ``master`` cannot share ``path``."""
+    if urlparse(path).scheme in ("", "file") and not re.match(r"local(\[|$)", master):
+        raise ValueError(f"{path} is on a local disk; set spark.checkpoint.dir to storage that all executors share")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run's durable scratch data."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -22,6 +22,18 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None if it does not exist."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker), replacing any previous one."""
     hpath, fs = _fs(spark, path)

@@ -9,8 +9,7 @@ order, give the first reason a payload cannot be staged:
    and voteCount; numbers for aggregateRating and amounts; strings for texts and currencies;
    ``genres.genres`` and ``directors`` must be arrays of objects.
 
-Field names are case-sensitive and unknown fields are ignored. Text trailing a complete first
-object is not detected.
+Field names are case-sensitive; fields that staging does not keep are ignored.
 """
 
 from __future__ import annotations
@@ -56,30 +55,23 @@ def _list_of_objects(v: Column, path: str) -> Column:
     return t.isNull() | (t == "VOID") | (t.startswith("ARRAY") & objects)
 
 
-def _all_credit_lists_ok(v: Column) -> Column:
-    directors = F.try_variant_get(v, "$.directors", "array<variant>")
-    def credits_ok(d):
-        t = F.schema_of_variant(F.variant_get(d, "$.credits", "variant"))
-        creds = F.try_variant_get(d, "$.credits", "array<variant>")
-        return (t.isNull() | (t == "VOID") |
-                (t.startswith("ARRAY") & F.forall(creds, lambda c: F.schema_of_variant(c).startswith("OBJECT")
-                                                  | (F.schema_of_variant(c) == "VOID"))))
-    return directors.isNull() | F.forall(directors, credits_ok)
-
-
 def with_reason(payloads: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``_v`` (the parsed record) and ``reason`` (null for a valid payload)."""
-    parsed = payloads.withColumn("_v", F.try_parse_json(F.col(text)))
+    # The parser stops after a first complete value. Wrapped as a field with another one after it,
+    # a text that holds anything more than one value breaks the wrapper or adds to its fields.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"record":'), F.col(text), F.lit(',"rest":0}')))
+    parsed = payloads.withColumn("_w", F.try_variant_get(wrapped, "$", "map<string,variant>")) \
+                     .withColumn("_v", F.when(F.size("_w") == 2, F.when(F.col("_w")["rest"].isNotNull(), F.col("_w")["record"])))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_type = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
     id_text = F.try_variant_get(v, "$.id", "string")
     id_ok = F.coalesce((id_type == "STRING") & (id_text != ""), F.lit(False))
-    checks = [_leaf_ok(v, path, dtype) for name, (path, dtype) in LEAF_PATHS.items() if name != "id"]
-    checks += [_list_of_objects(v, p) for p in _OBJECT_LISTS] + [_all_credit_lists_ok(v)]
+    staged = [LEAF_PATHS[name] for name, _ in STAGED_LEAVES if name in LEAF_PATHS and name != "id"]
+    checks = [_leaf_ok(v, path, dtype) for path, dtype in staged] + [_list_of_objects(v, p) for p in _OBJECT_LISTS]
     types_ok = F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
     reason = (F.when(~is_object, MALFORMED).when(~id_ok, MISSING_ID).when(~types_ok, BAD_TYPE))
-    return parsed.withColumn("reason", reason)
+    return parsed.drop("_w").withColumn("reason", reason)
 
 
 def checked_payloads(payloads: DataFrame) -> DataFrame:

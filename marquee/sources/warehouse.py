@@ -2,10 +2,11 @@
 
 Each warehouse table lives in ``<root>/<table>/`` partitioned by ``key_bucket``, a hash of the
 table's merge key modulo a fixed bucket count. An upsert reads only the buckets the batch
-touches (partition pruning), merges them, cuts the lineage by materializing the result as
-Parquet in the shared checkpoint folder, and overwrites just those buckets (dynamic partition
-overwrite). The bucket count must stay the same for the life of a warehouse; the small fixed
-genre and country dimensions use one bucket.
+touches (partition pruning), merges them, and overwrites just those buckets (dynamic partition
+overwrite, which moves the new files into place only after all old ones have been read). A
+table's bucket count follows its size when it is created. It is stored in a marker file beside
+the data, which also tells a finished table from the remains of a failed first write. The small
+fixed genre and country dimensions use one bucket.
 
 A warehouse may start from a read-only folder of tables (``seed``): until a table is first
 written under the root, reads fall back on ``<seed>/<table>.parquet``. Append-only tables
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.keys import row_id
 from marquee.schemas import FACT_KEY, TABLE_SCHEMAS
-from marquee.session import durable
 from marquee.sources import fs
 from marquee.sources.tables import table_path
 
 BUCKET = "key_bucket"
+MARKER = "_marquee_table"
+# Buckets of a table written before bucket counts were stored with the tables.
 DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 200_000
 # Rows per output file; a large bucket is split into several files of at most this many rows.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -45,11 +49,12 @@ SINGLE_BUCKET = {"dim_genre", "dim_country"}
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
         self.buckets = buckets
+        self._stored_buckets: dict[str, int] = {}
 
     # -- locations -------------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -62,7 +67,11 @@ class Warehouse:
         return p if fs.exists(self.spark, p) else None
 
     def written(self, name: str) -> bool:
-        return fs.committed(self.spark, self.path(name))
+        """Whether a first write of the table under the root has finished."""
+        return self._marker(name) is not None or fs.committed(self.spark, self.path(name))
+
+    def _marker(self, name: str) -> str | None:
+        return fs.read_text(self.spark, f"{self.path(name)}/{MARKER}")
 
     def has(self, name: str) -> bool:
         """Whether the table exists, under the root or in the seed."""
@@ -91,8 +100,15 @@ class Warehouse:
         return T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
 
     def buckets_of(self, name: str) -> int:
-        """Bucket count of a table: one for the small fixed dimensions, else the warehouse's."""
-        return 1 if name in SINGLE_BUCKET else self.buckets
+        """Bucket count of a table: one for the small fixed dimensions, else as stored with it."""
+        if name in SINGLE_BUCKET:
+            return 1
+        if name not in self._stored_buckets:
+            stored = self._marker(name)
+            if stored is None:
+                return self.buckets or DEFAULT_BUCKETS
+            self._stored_buckets[name] = int(stored)
+        return self._stored_buckets[name]
 
     def bucket_of(self, name: str, col: str | None = None) -> F.Column:
         key = F.col(col or BUCKET_KEYS[name])
@@ -107,7 +123,11 @@ class Warehouse:
         that holds an outsized share of the rows across several tasks.
         """
         with_bucket = rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name))
-        return with_bucket.hint("rebalance", BUCKET)
+        dealt = with_bucket.hint("rebalance", BUCKET)
+        if "row_id" in dealt.columns:
+            # After the shuffle, so that a task that is run again cannot repeat another task's ids.
+            dealt = dealt.withColumn("row_id", F.coalesce("row_id", row_id()))
+        return dealt
 
     def _write(self, rows: DataFrame, name: str, dynamic: bool) -> None:
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
@@ -117,7 +137,10 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write the whole table (first load, or a rebuild). The rows must not read this table."""
+        if name not in SINGLE_BUCKET:
+            self._stored_buckets[name] = self.buckets or max(1, -(-rows.count() // ROWS_PER_BUCKET))
         self._write(self._bucketed(name, rows), name, dynamic=False)
+        fs.write_text(self.spark, f"{self.path(name)}/{MARKER}", str(self.buckets_of(name)))
 
     def touched(self, name: str, source: DataFrame) -> list[int]:
         """Buckets holding the source's keys; at most ``buckets`` small integers."""
@@ -132,19 +155,16 @@ class Warehouse:
                     .select(*schema.fieldNames()))
 
     def rewrite_buckets(self, name: str, merged: DataFrame) -> None:
-        """Overwrite only the buckets present in ``merged``.
-
-        ``merged`` usually reads the very buckets it replaces, so it is first materialized with
-        Parquet in the session's shared checkpoint folder.
-        """
-        frozen = durable(self._bucketed(name, merged))
-        self._write(frozen, name, dynamic=True)
+        """Overwrite only the buckets present in ``merged``, which may read the buckets it replaces."""
+        self._write(self._bucketed(name, merged), name, dynamic=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to an append-only table (staging partitioned by run, or the audit log)."""
         schema = TABLE_SCHEMAS[name]
-        writer = rows.select(*schema.fieldNames()).write.mode("append")
-        part = APPEND_ONLY[name]
-        if part:
-            writer = writer.partitionBy(part)
+        rows, part = rows.select(*schema.fieldNames()), APPEND_ONLY[name]
+        if part:  # gathered first, or every task would write a file into every run's folder
+            writer = rows.hint("rebalance", part).write.mode("append").partitionBy(part)
+        else:
+            writer = rows.write.mode("append")
         writer.parquet(self.path(name))
+        fs.write_text(self.spark, f"{self.path(name)}/{MARKER}", "0")

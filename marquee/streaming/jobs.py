@@ -8,7 +8,7 @@ set no per-trigger file limit, so a landing is never split across micro-batches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from marquee.plans.ingest import stage_payloads, unstaged
 from marquee.plans.load.jobs import loaded_runs, replay_runs
 from marquee.schemas import RECORD_SCHEMA, STAGING_SCHEMA
 from marquee.session import scratch_path
-from marquee.sources import fs
 from marquee.sources.feed import stage_feed
 from marquee.sources.tables import table_glob
 from marquee.sources.warehouse import Warehouse
@@ -79,12 +78,7 @@ def stream_ingest_payloads(spark: SparkSession, landing_dir: str, warehouse_dir:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log = AuditLog(spark)
-        fresh = batch
-        quarantine = wh.path("quarantine")
-        if fs.exists(spark, quarantine):
-            seen = spark.read.parquet(quarantine).select("batch_id", "src_pos")
-            fresh = fresh.join(seen, ["batch_id", "src_pos"], "left_anti")
-        stage_payloads(wh, fresh, log)
+        stage_payloads(wh, batch, log)
         wh.append("etl_log", log.rows())
 
     stream = spark.readStream.schema(PAYLOAD_SCHEMA).parquet(landing_dir)
@@ -93,32 +87,48 @@ def stream_ingest_payloads(spark: SparkSession, landing_dir: str, warehouse_dir:
 
 
 def daily_fetch_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str | None = None,
-                       files_per_trigger: int | None = 1) -> DataFrame:
-    """Landed records per fetch day, with a one-day watermark on fetch time.
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """(fetch_day, records): landed records per fetch day, without those that landed too late.
 
-    A record whose fetch day closed more than a day before the newest fetch seen so far is too
-    late and dropped. Counts are emitted in update mode and kept per day; returns (fetch_day,
-    records). ``files_per_trigger`` lets the watermark advance between landings.
+    A day closes one day after its end. A record is late if its day had closed by the newest fetch
+    among records landed before it. The stream keeps one row for each landing and day, from which
+    lateness is judged in landing order, so neither the number of files in a micro-batch nor a
+    restart changes a count.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    feed = reader.parquet(landing_dir).select(F.col("fetched_at").cast("timestamp").alias("fetched_at"))
-    counts = (feed.withWatermark("fetched_at", "1 day")
-              .groupBy(F.window("fetched_at", "1 day")).count())
+    feed = reader.parquet(landing_dir).select("landed_at", "fetched_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(batch_id).alias("micro_batch"), F.to_date(F.col("window.start")).alias("fetch_day"),
-                      F.col("count").alias("records"))
-              .write.mode("append").parquet(out_dir))
+        (batch.groupBy("landed_at", F.to_date("fetched_at").alias("fetch_day"))
+              .agg(F.count("*").alias("records"), F.max("fetched_at").alias("newest"))
+              .write.mode("overwrite").parquet(f"{out_dir}/micro_batch={batch_id}"))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint or f"{out_dir}_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    result = spark.read.parquet(out_dir)
-    latest = result.groupBy("fetch_day").agg(F.max_by("records", "micro_batch").alias("records"))
-    return latest.orderBy("fetch_day")
+    _run(feed, handle, checkpoint or f"{out_dir}_checkpoint")
+    landings = spark.read.parquet(out_dir)
+    by_landing = landings.groupBy("landed_at").agg(F.max("newest").alias("newest"))
+    # One row for each landing, so a single ordered window is cheap.
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    seen = by_landing.select("landed_at", F.max("newest").over(earlier).alias("seen"))
+    closes = F.date_add("fetch_day", 2).cast("timestamp_ntz")
+    in_time = landings.join(seen, "landed_at").where(F.col("seen").isNull() | (F.col("seen") < closes))
+    return in_time.groupBy("fetch_day").agg(F.sum("records").alias("records")).orderBy("fetch_day")
+
+
+def feed_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``daily_fetch_counts`` over the ``feed_records`` table, read as a stream."""
+    return daily_fetch_counts(spark, table_glob(tables_dir, "feed_records"), scratch_path(spark, "fetch-counts"))
+
+
+def stream_feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the ``feed_records`` table, read as a stream, into a fresh warehouse."""
+    return stream_ingest_feed(spark, table_glob(tables_dir, "feed_records"), scratch_path(spark, "warehouse"))
+
+
+def stream_payload_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the ``feed_payloads`` table, read as a stream, into a fresh warehouse."""
+    return stream_ingest_payloads(spark, table_glob(tables_dir, "feed_payloads"), scratch_path(spark, "warehouse"))
 
 
 def refresh_from_staging(spark: SparkSession, staging_path: str, wh: Warehouse, checkpoint: str) -> DataFrame:
