@@ -1,7 +1,7 @@
 """Removes lines that repeat, exactly or with small changes, anywhere in a corpus.
 
 Lines are normalised and fingerprinted with SimHash. Fingerprints that differ in at most three of
-64 bits agree in at least two of five blocks of bits, so a join on every pair of blocks finds all
+63 bits agree in at least two of five blocks of bits, so a join on every pair of blocks finds all
 of them. Found pairs are confirmed by the edit similarity of their words, and each connected group of lines keeps its
 first occurrence. Lines of fewer than five words stay: too many of them repeat by chance.
 """
@@ -19,8 +19,9 @@ from marquee.session import durable
 from marquee.sources.tables import read_table
 
 MIN_WORDS = 5
+RUN = 255  # words whose hashes are counted together
 MAX_DISTANCE = 3
-BLOCK_BITS = (13, 13, 13, 13, 12)
+BLOCK_BITS = (13, 13, 13, 12, 12)
 MIN_SIMILARITY = 0.9
 
 
@@ -32,29 +33,34 @@ def line_words(line: Column) -> Column:
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
     """(doc_id, at, hash, n_words, fingerprint) of lines (doc_id, at, words).
 
-    The fingerprint has 64 bits, each set if it is set in the hashes of more than half of the
-    line's words. Words are counted in runs of 120, for which eight summed integers of eight
-    one-byte counters each are enough. The runs' counters are then added up by line.
+    The fingerprint has 63 bits, each set if it is set in the hashes of more than half of the
+    line's words. Words are counted in runs of up to 255. Nine integers hold such a run's 63
+    counters, seven of nine bits in each. Most lines are one run; only the counters of longer
+    lines are widened and added up.
     """
-    hashes = lines.withColumn("hash", F.xxhash64("words")).select("doc_id", "at", "hash", F.posexplode("words").alias("i", "word")) \
-                  .select("doc_id", "at", "hash", (F.col("i") / 120).cast("int").alias("run"), F.xxhash64("word").alias("bits"))
-    byte_ones = F.lit(0x0101010101010101)
-    runs = hashes.groupBy("doc_id", "at", "hash", "run").agg(F.count("*").alias("n_words"), *[
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(byte_ones)).alias(f"sum{i}") for i in range(8)])
-    two_counters = F.lit(0xFF << 32 | 0xFF)
-    sums = runs.groupBy("doc_id", "at", "hash").agg(F.sum("n_words").alias("n_words"), *[
-        F.sum(F.shiftrightunsigned(f"sum{bit % 8}", bit - bit % 8).bitwiseAND(two_counters)).alias(f"bit{bit}")
-        for bit in range(32)])
+    whole = lines.withColumns({"hash": F.xxhash64("words"), "n_words": F.size("words")})  # once a line, not once a word
+    words = whole.select("doc_id", "at", "hash", "n_words", F.posexplode_outer("words").alias("i", "word"))
+    hashes = words.select("doc_id", "at", "hash", "n_words", F.floor(F.col("i") / RUN).alias("run"), F.xxhash64("word").alias("bits"))
+    ones = F.lit(sum(1 << at for at in range(0, 63, 9)))
+    runs = durable(hashes.groupBy("doc_id", "at", "hash", "n_words", "run").agg(*[
+        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"sum{i}") for i in range(9)]), "runs")
+    line = ["doc_id", "at", "hash", "n_words"]
+
+    # Raised by 255 - n / 2, a counter reaches its ninth bit if it is over n / 2.
+    raised = (F.lit(RUN) - F.shiftright("n_words", 1)).cast("long") * ones
+    majorities = [F.shiftleft(F.shiftright(F.col(f"sum{i}") + raised, 8).bitwiseAND(ones), i) for i in range(9)]
+    short = runs.where(F.col("n_words") <= RUN).select(*line, reduce(Column.bitwiseOR, majorities).alias("fingerprint"))
+
+    two_counters = F.lit(511 << 36 | 511)
+    sums = runs.where(F.col("n_words") > RUN).groupBy(*line).agg(*[
+        F.sum(F.shiftright(f"sum{i}", 9 * lane).bitwiseAND(two_counters)).alias(f"bit{9 * lane + i}")
+        for lane in range(4) for i in range(9)])
     set_bits = []
-    for bit in range(32):
-        low, high = F.col(f"bit{bit}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"bit{bit}", 32)
-        set_bits += [F.when(2 * count > F.col("n_words"), F.lit(_signed(1 << at))).otherwise(F.lit(0).cast("long"))
-                     for at, count in ((bit, low), (bit + 32, high))]
-    return sums.select("doc_id", "at", "hash", "n_words", reduce(Column.bitwiseOR, set_bits).alias("fingerprint"))
-
-
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >> 63 else bits
+    for bit in range(36):
+        low, high = F.col(f"bit{bit}").bitwiseAND(F.lit((1 << 36) - 1)), F.shiftright(f"bit{bit}", 36)
+        set_bits += [F.when(2 * count > F.col("n_words"), F.lit(1 << at)).otherwise(F.lit(0)).cast("long")
+                     for at, count in ((bit, low), (bit + 36, high)) if at < 63]
+    return short.unionByName(sums.select(*line, reduce(Column.bitwiseOR, set_bits).alias("fingerprint")))
 
 
 def block_keys(fingerprint: Column) -> Column:
@@ -102,14 +108,17 @@ def similar_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
     First each line is compared with the smallest one that shares a key. That joins up most of a
     large family of near copies. Then only pairs between different groups are left to compare.
     """
-    keyed = durable(lines.select("hash", "fingerprint", F.explode(block_keys(F.col("fingerprint"))).alias("key")), "keys")
+    keyed = lines.select("hash", "fingerprint", F.explode(block_keys(F.col("fingerprint"))).alias("key"))
+    hubs = keyed.groupBy("key").agg(F.min(F.struct("hash", "fingerprint")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = durable(keyed.join(hubs.select("key", "hub"), "key"), "shared-keys")
     near = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b"))) <= MAX_DISTANCE
-    hubs = keyed.groupBy("key").agg(F.min(F.struct("hash", "fingerprint")).alias("hub"), F.count("*").alias("n")) \
-                .where("n > 1").select("key", F.col("hub.hash").alias("a"), F.col("hub.fingerprint").alias("fingerprint_a"))
-    spokes = keyed.toDF("b", "fingerprint_b", "key").join(hubs, "key").where((F.col("a") < F.col("b")) & near)
+    spokes = shared.select(F.col("hub.hash").alias("a"), F.col("hub.fingerprint").alias("fingerprint_a"),
+                           F.col("hash").alias("b"), F.col("fingerprint").alias("fingerprint_b")).where((F.col("a") < F.col("b")) & near)
     links = durable(similar(durable(spokes.select("a", "b").distinct(), "pairs"), lines, docs), "links")
     groups = connected_components(links).toDF("hash", "group")
-    grouped = durable(keyed.join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-keys")
+    grouped = durable(shared.drop("hub").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-keys")
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = grouped.join(mixed, "key", "left_semi").select("hash", "fingerprint", "key", "group")
     a = grouped.toDF("a", "fingerprint_a", "key", "group_a")
     b = grouped.toDF("b", "fingerprint_b", "key", "group_b")
     rest = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & near)
@@ -119,7 +128,8 @@ def similar_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, at) of every line that repeats an earlier one, by document id and line number."""
-    words = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")) \
+    # The outer forms of posexplode spare a filter for empty arrays, which would split every text twice.
+    words = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("at", "line")) \
                 .select("doc_id", "at", line_words(F.col("line")).alias("words"))
     places = durable(fingerprint_lines(words), "lines").where(F.col("n_words") >= MIN_WORDS)
     first = F.min(F.struct("doc_id", "at")).alias("first")
