@@ -7,16 +7,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.audit import AuditLog
+from marquee.operators.audit import FAILED, SUCCESS, AuditLog
 from marquee.schemas import STAGING_SCHEMA
 from marquee.session import durable, scratch_path
 from marquee.sources import fs
 from marquee.sources.feed import stage_feed
-from marquee.sources.payloads import checked_payloads, split_checked, split_payloads
+from marquee.sources.payloads import (
+    checked_payloads,
+    checked_records,
+    parse_responses,
+    response_records,
+    split_checked,
+    split_payloads,
+)
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 
-__all__ = ["ingest_feed", "ingest_payloads", "quarantine_payloads", "stage_landed_feed", "stage_payloads", "unstaged"]
+__all__ = ["ingest_feed", "ingest_payloads", "quarantine_payloads", "stage_landed_feed", "stage_payloads",
+           "stage_responses", "unstaged"]
 
 
 def unstaged(landed: DataFrame, wh: Warehouse) -> DataFrame:
@@ -76,16 +84,27 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_payloads(read_table(spark, tables_dir, "feed_payloads"))[1]
 
 
-def stage_payloads(wh: Warehouse, payloads: DataFrame, log: AuditLog) -> None:
-    """Stage valid payloads and quarantine the rest, skipping those already in either; log per batch."""
-    fresh = unstaged(payloads, wh)
+def unseen(landed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Landed rows whose (batch_id, src_pos) is neither staged nor quarantined yet."""
+    fresh = unstaged(landed, wh)
     if fs.exists(wh.spark, wh.path("quarantine")):
         seen = wh.spark.read.parquet(wh.path("quarantine")).select("batch_id", "src_pos")
         fresh = fresh.join(seen, ["batch_id", "src_pos"], "left_anti")
+    return fresh
+
+
+def append_checked(wh: Warehouse, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stage valid records and quarantine the rest; returns both."""
     # Validated once and materialized: staging, quarantine and the counts all read it.
-    valid, rejected = split_checked(durable(checked_payloads(fresh)))
+    valid, rejected = split_checked(durable(checked))
     wh.append("staged_titles", valid)
     rejected.write.mode("append").parquet(wh.path("quarantine"))
+    return valid, rejected
+
+
+def stage_payloads(wh: Warehouse, payloads: DataFrame, log: AuditLog) -> None:
+    """Stage valid payloads and quarantine the rest, skipping those already in either; log per batch."""
+    valid, rejected = append_checked(wh, checked_payloads(unseen(payloads, wh)))
     counts = valid.groupBy(F.col("run_id").alias("batch_id")).count()
     bad = rejected.groupBy("batch_id").count()
     for r in counts.collect():
@@ -108,3 +127,27 @@ def ingest_payloads(spark: SparkSession, tables_dir: str, warehouse_dir: str | N
         if log.entries:
             wh.append("etl_log", log.rows())
     return _own_staging(wh)
+
+
+def stage_responses(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stage whole landed responses of ``feed_responses``, each a JSON array of records, as one run each.
+
+    A body that is not exactly one JSON array stages nothing and is logged as a failed extract.
+    Invalid elements go to quarantine and the rest of their response is staged. Returns the
+    staged rows; staging the same responses again adds none.
+    """
+    wh = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), seed=tables_dir)
+    log = AuditLog(spark)
+    responses = parse_responses(read_table(spark, tables_dir, "feed_responses"))
+    valid, _ = append_checked(wh, checked_records(unseen(response_records(responses), wh)))
+    staged = valid.groupBy(F.col("run_id").alias("batch_id")).agg(F.count("*").alias("staged"))
+    sizes = responses.select("batch_id", F.when(F.col("records").isNotNull(), F.size("records")).alias("records"))
+    for r in sizes.join(staged, "batch_id", "left").toLocalIterator():
+        if r.records is None:
+            log.record(r.batch_id, "extract", FAILED, error=ValueError("the response is not one JSON array"))
+        else:
+            log.record(r.batch_id, "extract", SUCCESS, r.records)
+            log.record(r.batch_id, "save_to_staging_area", SUCCESS, r.staged or 0)
+    if log.entries:
+        wh.append("etl_log", log.rows())
+    return _own_staging(wh)

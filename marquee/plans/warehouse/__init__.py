@@ -9,6 +9,7 @@ from marquee.plans.warehouse.checks import (
     fact_dedupe,
     load_growth,
     orphan_fact_keys,
+    title_code_collisions,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "fact_dedupe",
     "load_growth",
     "orphan_fact_keys",
+    "title_code_collisions",
 ]

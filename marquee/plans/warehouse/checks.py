@@ -116,3 +116,10 @@ def load_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     logged = t.etl_log.groupBy("run_id").agg(F.max("timestamp").alias("logged_at"))
     return grown.join(logged, "run_id", "left").select(
         "run_id", "created_at", "logged_at", "rows_inserted", "titles_inserted")
+
+
+def title_code_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title texts that several codes carry, with each code: rankings by text merge such titles."""
+    carried = Tables(spark, tables_dir).dim_details.select("title", "imdb_code").distinct()
+    shared = carried.groupBy("title").agg(F.count("*").alias("codes")).where("codes > 1")
+    return carried.join(shared, "title").select("title", "imdb_code", "codes")

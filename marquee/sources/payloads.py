@@ -55,13 +55,18 @@ def _list_of_objects(v: Column, path: str) -> Column:
     return t.isNull() | (t == "VOID") | (t.startswith("ARRAY") & objects)
 
 
-def with_reason(payloads: DataFrame, text: str = "payload") -> DataFrame:
-    """Add ``_v`` (the parsed record) and ``reason`` (null for a valid payload)."""
+def parse_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``_v``, the value of a column of JSON text, or null unless the text is exactly one value."""
     # The parser stops after a first complete value. Wrapped as a field with another one after it,
     # a text that holds anything more than one value breaks the wrapper or adds to its fields.
     wrapped = F.try_parse_json(F.concat(F.lit('{"record":'), F.col(text), F.lit(',"rest":0}')))
-    parsed = payloads.withColumn("_w", F.try_variant_get(wrapped, "$", "map<string,variant>")) \
-                     .withColumn("_v", F.when(F.size("_w") == 2, F.when(F.col("_w")["rest"].isNotNull(), F.col("_w")["record"])))
+    return rows.withColumn("_w", F.try_variant_get(wrapped, "$", "map<string,variant>")) \
+               .withColumn("_v", F.when(F.size("_w") == 2, F.when(F.col("_w")["rest"].isNotNull(), F.col("_w")["record"]))) \
+               .drop("_w")
+
+
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Add ``reason`` to parsed records ``_v``: null for a valid one."""
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     id_type = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
@@ -71,17 +76,36 @@ def with_reason(payloads: DataFrame, text: str = "payload") -> DataFrame:
     checks = [_leaf_ok(v, path, dtype) for path, dtype in staged] + [_list_of_objects(v, p) for p in _OBJECT_LISTS]
     types_ok = F.coalesce(reduce(lambda a, b: a & b, checks), F.lit(False))
     reason = (F.when(~is_object, MALFORMED).when(~id_ok, MISSING_ID).when(~types_ok, BAD_TYPE))
-    return parsed.drop("_w").withColumn("reason", reason)
+    return parsed.withColumn("reason", reason)
 
 
 def checked_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per distinct (batch_id, src_pos): its reason (null when valid), the original
-    text, and the staging columns read from the record (null for an invalid payload).
+    """One row per distinct (batch_id, src_pos), as ``checked_records`` gives it."""
+    return checked_records(parse_json(payloads.dropDuplicates(["batch_id", "src_pos"]), "payload"))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """(batch_id, landed_at, records) of each distinct response: the elements of its JSON array,
+    or null if the body is anything but one array. The fetch time stands for the landing time."""
+    parsed = parse_json(responses.dropDuplicates(["batch_id"]), "body")
+    records = F.when(F.schema_of_variant("_v").startswith("ARRAY"), F.try_variant_get("_v", "$", "array<variant>"))
+    return parsed.select("batch_id", F.col("fetched_at").alias("landed_at"), records.alias("records"))
+
+
+def response_records(parsed: DataFrame) -> DataFrame:
+    """One row per array element of parsed responses, numbered from 0, with its own JSON text."""
+    elements = parsed.select("batch_id", "landed_at", F.posexplode("records").alias("src_pos", "_v"))
+    return elements.withColumns({"src_pos": F.col("src_pos").cast("long"), "payload": F.to_json("_v")})
+
+
+def checked_records(parsed: DataFrame) -> DataFrame:
+    """Parsed records with their reason (null when valid), the original text, and the staging
+    columns read from the record (null for an invalid one).
 
     Leaves are read with ``try_variant_get``; for a valid payload its types are already checked,
     so the reads are exact.
     """
-    checked = with_reason(payloads.dropDuplicates(["batch_id", "src_pos"]))
+    checked = with_reason(parsed)
     types = dict(STAGED_LEAVES)
     valid = F.col("reason").isNull()
     leaves = [F.when(valid, F.try_variant_get(F.col("_v"), LEAF_PATHS[name][0], types[name].simpleString()))

@@ -7,6 +7,7 @@ import pytest
 
 from marquee.plans import ingest
 from marquee.schemas import STAGING_COLUMNS
+from marquee.sources.payloads import checked_records, parse_responses, response_records
 from marquee.sources.tables import read_table
 
 INTEGER_LEAVES = [("releaseDate", "year"), ("releaseDate", "month"), ("releaseDate", "day"), ("runtime", "seconds"),
@@ -112,3 +113,32 @@ def test_feed_ingest_stages_each_position_once(spark, sf001, workdir):
     assert staged.count() == feed.select("batch_id", "src_pos").distinct().count()
     again = ingest.ingest_feed(spark, sf001, workdir)
     assert again.count() == staged.count()
+
+
+def test_responses_are_staged_as_runs(spark, sf0001, workdir):
+    expected, rejected = set(), set()
+    for batch_id, body in {(r.batch_id, r.body) for r in read_table(spark, sf0001, "feed_responses").collect()}:
+        try:
+            records = json.loads(body)
+        except ValueError:
+            records = None
+        if isinstance(records, list):
+            expected |= {(batch_id, i) for i, record in enumerate(records) if reason(json.dumps(record)) is None}
+        else:
+            rejected.add(batch_id)
+    for _ in range(2):  # staging the same responses again adds nothing
+        staged = ingest.stage_responses(spark, sf0001, workdir).select("run_id", "src_pos").collect()
+        assert len(staged) == len(expected) and set(map(tuple, staged)) == expected
+    log = spark.read.parquet(f"{workdir}/etl_log").where("stage = 'extract' and status = 'failed'")
+    assert {r.run_id for r in log.collect()} >= rejected
+
+
+def test_only_one_whole_array_is_a_response(spark):
+    # Made-up bodies: an array, an empty one, an array with text after it, an object, cut-off and empty text.
+    bodies = ['[{"id": "a"}, 5, null]', "[]", "[] x", '{"error": 1}', '[{"id"', "", None]
+    rows = spark.createDataFrame([(str(i), body) for i, body in enumerate(bodies)], "batch_id string, body string")
+    parsed = parse_responses(rows.selectExpr("*", "timestamp_ntz'2026-01-01 00:00:00' AS fetched_at"))
+    sizes = {r.batch_id: r.n for r in parsed.selectExpr("batch_id", "if(records is null, null, size(records)) AS n").collect()}
+    assert [sizes[str(i)] for i in range(len(bodies))] == [3, 0, None, None, None, None, None]
+    checked = checked_records(response_records(parsed)).orderBy("src_pos").collect()
+    assert [(r.src_pos, r.reason) for r in checked] == [(0, None), (1, "malformed"), (2, "malformed")]

@@ -16,7 +16,7 @@ CASES = [
 ] + [
     (warehouse, "marquee.plans.warehouse", name) for name in [
         "orphan_fact_keys", "duplicate_fact_keys", "details_conflicts", "check_dim_ids", "fact_dedupe",
-        "load_growth"]
+        "load_growth", "title_code_collisions"]
 ]
 
 
