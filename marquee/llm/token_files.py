@@ -10,8 +10,10 @@ decompresses a whole file to the plain ids.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,6 +36,9 @@ SEEK_TABLE_MAGIC = 0x184D2A5E  # a skippable frame that holds a seek table
 SEEKABLE_MAGIC = 0x8F92EAB1  # the last four bytes of a seekable file
 HAS_CHECKSUMS = 0x80
 
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's white space
+PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+
 MANIFEST = "file string, part int, documents long, tokens long"
 
 
@@ -101,37 +106,32 @@ class TokenFile:
 
 
 class WordCachingEncoder:
-    """The tokenizers library, called once for each new space-separated piece of text.
+    """The tokenizers library, called once for each new piece of text.
 
-    A single space between two other characters always starts a word, so pieces can be encoded
-    apart. A text that has other white space around a space is encoded whole.
+    A piece is a run of other characters with the white space before it. The split pattern of
+    byte-level BPE never joins a character to white space after it, so pieces can be encoded apart.
     """
 
-    def __init__(self, content: bytes, max_pieces: int = 250_000):
+    def __init__(self, content: bytes, max_chars: int = 8_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.max_pieces = max_pieces
-        self.pieces: dict[str, bytes | None] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.max_chars = max_chars  # in pieces that are kept
+        self.chars = 0
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit little-endian integers."""
-        if len(self.pieces) > self.max_pieces:
+        if self.chars > self.max_chars:
             self.pieces.clear()
-        split = [(" " + text).split(" ")[1:] for text in texts]
-        new = list(set().union(*(p[1:] for p in split)) - self.pieces.keys())
-        apart = [p for p in new if p and not (p[0].isspace() or p[-1].isspace())]
-        self.pieces.update(dict.fromkeys(new))
-        self.pieces.update(zip(apart, self._ids([" " + p for p in apart])))
-        for text, pieces in zip(texts, split):
-            rest = [self.pieces[p] for p in pieces[1:]]
-            if None in rest or pieces[0] == "" or pieces[0][-1].isspace():
-                yield self._ids([text])[0]
-            else:
-                yield self._ids(pieces[:1])[0] + b"".join(rest)
+            self.chars = 0
+        split = [PIECE.findall(text) for text in texts]
+        new = list(set().union(*split) - self.pieces.keys())
+        self.chars += sum(map(len, new))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.pieces.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found))
+        for pieces in split:
+            yield b"".join(map(self.pieces.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
