@@ -29,6 +29,7 @@ from marquee.plans.dashboard.rankings import (
     top_in_genres,
     top_per_genre_all,
 )
+from marquee.plans.dashboard.similar import similar_titles
 from marquee.plans.dashboard.views import movie_view, movie_view_related, movies_of_year
 
 __all__ = [
@@ -48,6 +49,7 @@ __all__ = [
     "recommend_all_ages",
     "recommend_anniversary",
     "recommend_by_age",
+    "similar_titles",
     "top_by_duration",
     "top_by_genre",
     "top_by_rating_sum",

@@ -22,6 +22,7 @@ from marquee.functions.keys import md5_hex
 from marquee.operators.reshape import keep_last, newest_batch
 from marquee.plans.transform.cleaning import BATCH_GROUP, genre_rows
 from marquee.schemas import GENRE_SLOTS, STAGING_COLUMNS, genre_slot
+from marquee.session import durable
 from marquee.sources.tables import Tables
 
 CATEGORIES = ["country_key", "type", "certificate"]
@@ -139,7 +140,7 @@ def learned_rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame
     which method produced it ('mean' when no model beat the mean on held-out titles)."""
     t = Tables(spark, tables_dir)
     staged = t.staged_titles
-    fitted = fit_rating_model(training_rows(staged, t.fact_movie))
+    fitted = fit_rating_model(durable(training_rows(staged, t.fact_movie), "training-rows"))
     batch = newest_batch(staged.select(*STAGING_COLUMNS))
     titles = keep_last(batch, ["id"], ["src_pos", "run_id"])
     missing = titles.where(F.col("ratingsSummary_aggregateRating").isNull())

@@ -11,11 +11,13 @@ from marquee.plans.staging.batches import (
     staging_null_profile,
     staging_run_summary,
 )
+from marquee.plans.staging.catalogue import current_catalogue
 from marquee.plans.staging.history import batch_diff, details_history, rating_changes, vote_growth
 from marquee.plans.staging.quality import runtime_outliers, title_text_issues
 
 __all__ = [
     "batch_diff",
+    "current_catalogue",
     "details_history",
     "duplicate_staged_rows",
     "feed_landing_lag",

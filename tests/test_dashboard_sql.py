@@ -11,6 +11,7 @@ QUERIES = [
     "top_in_genres", "recommend_by_age", "top_by_duration", "recommend_anniversary",
     "top_per_genre_all", "recommend_all_ages", "top_by_rating_sum", "top_directors",
     "top_directors_millions", "movies_of_year", "movie_view", "movie_view_related",
+    "similar_titles",
 ]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.audit import AuditLog
-from marquee.plans import load, load_sql
+from marquee.plans import load, load_sql, warehouse
 from marquee.plans.load.jobs import load_star_batch, replay_runs
 from marquee.plans.transform.cleaning import RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import build_star
@@ -124,3 +124,14 @@ def test_dashboards_read_a_loaded_warehouse(spark, sf0001, workdir):
         got = normalize(getattr(dashboard, query)(spark, root).collect())
         want = normalize(getattr(dashboard, query)(spark, f"{workdir}/flat").collect())
         assert got == want, query
+
+
+def test_retiring_stale_facts_removes_them_once(spark, sf001, workdir):
+    fact = read_table(spark, sf001, "fact_movie")
+    ids = {r.row_id for r in fact.select("row_id").collect()}
+    Warehouse(spark, f"{workdir}/written", buckets=4).replace("fact_movie", fact)
+    for root in (f"{workdir}/seeded", f"{workdir}/written"):
+        stale = {r.row_id for r in warehouse.retire_stale_facts(spark, sf001, root).collect()}
+        left = {r.row_id for r in Warehouse(spark, root).read("fact_movie").select("row_id").collect()}
+        assert stale and left == ids - stale
+        assert warehouse.retire_stale_facts(spark, sf001, root).count() == 0

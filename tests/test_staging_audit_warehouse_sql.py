@@ -10,13 +10,13 @@ CASES = [
         "latest_batch", "latest_run_id", "staging_run_summary", "duplicate_staged_rows",
         "staging_null_profile", "feed_landing_lag", "genre_spelling_variants", "non_usd_amounts",
         "vote_growth", "rating_changes", "batch_diff", "details_history",
-        "runtime_outliers", "title_text_issues"]
+        "runtime_outliers", "title_text_issues", "current_catalogue"]
 ] + [
     (audit, "marquee.plans.audit", name) for name in ["etl_run_report", "stage_duration_stats", "masked_failures"]
 ] + [
     (warehouse, "marquee.plans.warehouse", name) for name in [
         "orphan_fact_keys", "duplicate_fact_keys", "details_conflicts", "check_dim_ids", "fact_dedupe",
-        "load_growth", "title_code_collisions"]
+        "load_growth", "title_code_collisions", "currency_adjusted_budget_vs_gross", "retire_stale_facts"]
 ]
 
 
