@@ -10,6 +10,7 @@ decompresses a whole file to the plain ids.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -115,6 +116,7 @@ class WordCachingEncoder:
     def __init__(self, content: bytes, max_chars: int = 8_000_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.max_chars = max_chars  # in pieces that are kept
         self.chars = 0
