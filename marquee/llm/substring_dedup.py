@@ -160,13 +160,16 @@ def compare_runs(runs: DataFrame, docs: DataFrame, keep_first: bool) -> DataFram
 
 
 def whole_tiles(batches: Iterable[pa.RecordBatch], least: int = 4 * TILE) -> Iterator[list[tuple]]:
-    """Rows sorted by their first three columns, regrouped into lists of at least ``least`` rows
-    (but for the last) that hold whole tiles. Windows of different keys never match, so several
-    tiles can be compared together."""
+    """Rows sorted by their first three columns (key, low, high), regrouped into lists of whole tiles.
+
+    Windows of different keys never match, so tiles of different keys are compared together until
+    there are ``least`` rows. Tiles of one key share runs, which would match themselves, so each of
+    them comes in a list of its own.
+    """
     held: list[tuple] = []
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if len(held) >= least and row[:3] != held[-1][:3]:
+            if held and row[:3] != held[-1][:3] and (len(held) >= least or row[0] == held[-1][0]):
                 yield held
                 held = []
             held.append(row)
