@@ -1,15 +1,17 @@
 """Removes lines that repeat, exactly or with small changes, anywhere in a corpus.
 
-Lines are normalised and fingerprinted with SimHash. Fingerprints that differ in at most three of
-63 bits agree in at least two of five blocks of bits, so a join on every pair of blocks finds all
-of them. Found pairs are confirmed by the edit similarity of their words, and each connected group of lines keeps its
-first occurrence. Lines of fewer than five words stay: too many of them repeat by chance.
+Lines are normalised and compared by the edit similarity of their words. Each connected group of
+similar lines keeps its first occurrence. Lines are only compared if they have a run of four words
+in common among the ten runs with the smallest hashes in each. A change spoils up to four runs, so
+two long lines with a tenth of their words changed still have three of seven runs in common, and
+all ten miss these in less than one pair of a hundred. Lines of up to 13 words are compared if they
+have any run in common, and with one change they always do. Lines of fewer than five words stay:
+too many of them repeat by chance.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,8 @@ from marquee.session import durable
 from marquee.sources.tables import read_table
 
 MIN_WORDS = 5
-RUN = 255  # words whose hashes are counted together
-MAX_DISTANCE = 3
-BLOCK_BITS = (13, 13, 13, 12, 12)
+RUN = 4  # words
+KEPT_RUNS = 10
 MIN_SIMILARITY = 0.9
 
 
@@ -30,47 +31,38 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """(doc_id, at, hash, n_words, fingerprint) of lines (doc_id, at, words).
+def smallest_runs(codes: str) -> Column:
+    """The smallest hashes of runs of four words, from the column of a line's word hashes.
 
-    The fingerprint has 63 bits, each set if it is set in the hashes of more than half of the
-    line's words. Words are counted in runs of up to 255. Nine integers hold such a run's 63
-    counters, seven of nine bits in each. Most lines are one run; only the counters of longer
-    lines are widened and added up.
+    Lines too short for a changed or missing word have none.
     """
-    whole = lines.withColumns({"hash": F.xxhash64("words"), "n_words": F.size("words")})  # once a line, not once a word
-    words = whole.select("doc_id", "at", "hash", "n_words", F.posexplode_outer("words").alias("i", "word"))
-    hashes = words.select("doc_id", "at", "hash", "n_words", F.floor(F.col("i") / RUN).alias("run"), F.xxhash64("word").alias("bits"))
-    ones = F.lit(sum(1 << at for at in range(0, 63, 9)))
-    runs = durable(hashes.groupBy("doc_id", "at", "hash", "n_words", "run").agg(*[
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"sum{i}") for i in range(9)]), "runs")
-    line = ["doc_id", "at", "hash", "n_words"]
-
-    # Raised by 255 - n / 2, a counter reaches its ninth bit if it is over n / 2.
-    raised = (F.lit(RUN) - F.shiftright("n_words", 1)).cast("long") * ones
-    majorities = [F.shiftleft(F.shiftright(F.col(f"sum{i}") + raised, 8).bitwiseAND(ones), i) for i in range(9)]
-    short = runs.where(F.col("n_words") <= RUN).select(*line, reduce(Column.bitwiseOR, majorities).alias("fingerprint"))
-
-    two_counters = F.lit(511 << 36 | 511)
-    sums = runs.where(F.col("n_words") > RUN).groupBy(*line).agg(*[
-        F.sum(F.shiftright(f"sum{i}", 9 * lane).bitwiseAND(two_counters)).alias(f"bit{9 * lane + i}")
-        for lane in range(4) for i in range(9)])
-    set_bits = []
-    for bit in range(36):
-        low, high = F.col(f"bit{bit}").bitwiseAND(F.lit((1 << 36) - 1)), F.shiftright(f"bit{bit}", 36)
-        set_bits += [F.when(2 * count > F.col("n_words"), F.lit(1 << at)).otherwise(F.lit(0)).cast("long")
-                     for at, count in ((bit, low), (bit + 36, high)) if at < 63]
-    return short.unionByName(sums.select(*line, reduce(Column.bitwiseOR, set_bits).alias("fingerprint")))
-
-
-def block_keys(fingerprint: Column) -> Column:
-    """One key for each choice of two blocks: the choice and both blocks' bits."""
-    at, blocks = 0, []
-    for width in BLOCK_BITS:
-        blocks.append(F.shiftrightunsigned(fingerprint, at).bitwiseAND(F.lit((1 << width) - 1)))
-        at += width
-    pairs = combinations(range(len(blocks)), len(blocks) - MAX_DISTANCE)
-    return F.array(*[(F.lit(i << 26) + F.shiftleft(blocks[a], 13) + blocks[b]) for i, (a, b) in enumerate(pairs)])
+    runs = F.transform(F.sequence(F.lit(0), F.size(codes) - RUN), lambda at: F.xxhash64(*[F.get(codes, at + i) for i in range(RUN)]))
+    return F.when(changes_allowed(F.size(codes) + 1) > 0, F.slice(F.sort_array(F.array_distinct(runs)), 1, KEPT_RUNS))
+
+
+def changes_allowed(n_words: Column) -> Column:
+    """How many words may differ between similar lines of which the longer one has ``n_words``."""
+    return F.floor(n_words * (1 - MIN_SIMILARITY))
+
+
+def odd_words(words: Column) -> list[Column]:
+    """256 bits in four integers: words are dealt to the bits, and those with an odd number are set."""
+    def flip(quarter: int) -> Callable[[Column, Column], Column]:
+        return lambda bits, code: F.when(F.pmod(code, F.lit(4)) == quarter, bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 2).bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+
+    codes = F.transform(words, lambda word: F.xxhash64(word))
+    return [F.aggregate(codes, F.lit(0).cast("long"), flip(quarter)) for quarter in range(4)]
+
+
+def may_be_similar(a: Column, b: Column) -> Column:
+    """False only for lines that have too many different words, whatever their order.
+
+    A replaced word changes two of the bits at most, an added or missing one changes one.
+    """
+    allowed = changes_allowed(F.greatest(a["n_words"], b["n_words"]))
+    differing = sum((F.bit_count(a[f"odd{i}"].bitwiseXOR(b[f"odd{i}"])) for i in range(1, 4)), F.bit_count(a["odd0"].bitwiseXOR(b["odd0"])))
+    return (F.abs(a["n_words"] - b["n_words"]) <= allowed) & (differing <= 2 * allowed)
 
 
 def spelled(words: Column) -> Column:
@@ -82,47 +74,46 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of line hashes whose texts are similar.
-
-    ``lines`` says where each line occurs first, so only the documents concerned are read again.
-    """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    places = lines.join(wanted, "hash", "left_semi").groupBy("doc_id").agg(
-        F.collect_list(F.struct("at", "hash")).alias("places"))
+def first_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """(hash, line, traits) of ``lines`` (hash, doc_id, at): the spelled words, and what ``may_be_similar`` takes."""
+    places = lines.groupBy("doc_id").agg(F.collect_list(F.struct("at", "hash")).alias("places"))
     found = docs.join(places, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("p"))
-    texts = durable(found.select("p.hash", spelled(line_words(F.get("lines", F.col("p.at")))).alias("line")), "texts")
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(longest * (1 - MIN_SIMILARITY))
+    words = found.select("p.hash", line_words(F.get("lines", F.col("p.at"))).alias("words"))
+    return words.select("hash", spelled(F.col("words")).alias("line"), F.struct(
+        F.size("words").alias("n_words"), *[bits.alias(f"odd{i}") for i, bits in enumerate(odd_words(F.col("words")))]).alias("traits"))
+
+
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of line hashes whose ``texts`` are similar."""
+    both = pairs.join(texts.toDF("a", "line_a", "traits_a"), "a").join(texts.toDF("b", "line_b", "traits_b"), "b")
+    allowed = changes_allowed(F.greatest(F.length("line_a"), F.length("line_b")))
     distance = F.levenshtein("line_a", "line_b")
     for limit in (1000, 300, 100, 30, 10):  # a bound makes the comparison stop early
         distance = F.when(allowed <= limit, F.levenshtein("line_a", "line_b", limit)).otherwise(distance)
-    close_length = F.abs(F.length("line_a") - F.length("line_b")) <= allowed
-    return both.where(F.when(close_length, distance.between(0, allowed))).select("a", "b")
+    return both.where(F.when(may_be_similar(F.col("traits_a"), F.col("traits_b")), distance.between(0, allowed))).select("a", "b")
 
 
 def similar_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(hash, group) of lines (hash, fingerprint, doc_id, at) that are linked to another line.
+    """(hash, group) of lines (hash, runs, doc_id, at) that are linked to another line.
 
-    First each line is compared with the smallest one that shares a key. That joins up most of a
+    First each line is compared with the smallest one that shares a run. That joins up most of a
     large family of near copies. Then only pairs between different groups are left to compare.
     """
-    keyed = lines.select("hash", "fingerprint", F.explode(block_keys(F.col("fingerprint"))).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min(F.struct("hash", "fingerprint")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = durable(keyed.join(hubs.select("key", "hub"), "key"), "shared-keys")
-    near = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b"))) <= MAX_DISTANCE
-    spokes = shared.select(F.col("hub.hash").alias("a"), F.col("hub.fingerprint").alias("fingerprint_a"),
-                           F.col("hash").alias("b"), F.col("fingerprint").alias("fingerprint_b")).where((F.col("a") < F.col("b")) & near)
-    links = durable(similar(durable(spokes.select("a", "b").distinct(), "pairs"), lines, docs), "links")
+    keyed = lines.select("hash", F.explode("runs").alias("run"))
+    hubs = keyed.groupBy("run").agg(F.min("hash").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = durable(keyed.join(hubs.select("run", "hub"), "run"), "shared-runs")
+    texts = durable(first_texts(lines.join(shared.select("hash").distinct(), "hash", "left_semi"), docs), "texts")
+    spokes = shared.where("hub <> hash").select(F.col("hub").alias("a"), F.col("hash").alias("b")).distinct()
+    links = durable(similar(spokes, texts), "links")
     groups = connected_components(links).toDF("hash", "group")
-    grouped = durable(shared.drop("hub").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-keys")
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    grouped = grouped.join(mixed, "key", "left_semi").select("hash", "fingerprint", "key", "group")
-    a = grouped.toDF("a", "fingerprint_a", "key", "group_a")
-    b = grouped.toDF("b", "fingerprint_b", "key", "group_b")
-    rest = a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & near)
-    more = similar(durable(rest.select("a", "b").distinct(), "pairs"), lines, docs)
+    grouped = durable(shared.drop("hub").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-runs")
+    mixed = grouped.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = grouped.join(mixed, "run", "left_semi").join(texts.select("hash", "traits"), "hash").select("hash", "traits", "run", "group")
+    a = grouped.toDF("a", "traits_a", "run", "group_a")
+    b = grouped.toDF("b", "traits_b", "run", "group_b")
+    rest = a.join(b, (a["run"] == b["run"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
+                  & may_be_similar(F.col("traits_a"), F.col("traits_b")))
+    more = similar(durable(rest.select("a", "b").distinct(), "pairs"), texts)
     return connected_components(links.unionByName(more)).toDF("hash", "group")
 
 
@@ -130,11 +121,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, at) of every line that repeats an earlier one, by document id and line number."""
     # The outer forms of posexplode spare a filter for empty arrays, which would split every text twice.
     words = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("at", "line")) \
-                .select("doc_id", "at", line_words(F.col("line")).alias("words"))
-    places = durable(fingerprint_lines(words), "lines").where(F.col("n_words") >= MIN_WORDS)
+                .select("doc_id", "at", F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word)).alias("codes"))
+    places = durable(words.select("doc_id", "at", F.xxhash64("codes").alias("hash"), F.size("codes").alias("n_words"),
+                                  smallest_runs("codes").alias("runs")), "lines").where(F.col("n_words") >= MIN_WORDS)
     first = F.min(F.struct("doc_id", "at")).alias("first")
-    lines = durable(places.groupBy("hash").agg(first, F.first("fingerprint").alias("fingerprint"), F.count("*").alias("n"))
-                          .select("hash", "fingerprint", "first.doc_id", "first.at", "n"), "distinct-lines")
+    lines = durable(places.groupBy("hash").agg(first, F.first("runs").alias("runs"), F.count("*").alias("n"))
+                          .select("hash", "runs", "first.doc_id", "first.at", "n"), "distinct-lines")
     grouped = lines.join(similar_groups(lines, docs), "hash", "left").withColumn("group", F.coalesce("group", "hash"))
     grouped = grouped.select("hash", "group", "n", F.struct("doc_id", "at").alias("first"))
     keepers = grouped.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
