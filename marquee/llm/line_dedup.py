@@ -23,7 +23,7 @@ from marquee.sources.tables import read_table
 MIN_WORDS = 5
 RUN = 4  # words
 KEPT_RUNS = 10
-MIN_SIMILARITY = 0.9
+MIN_PERCENT = 90
 
 
 def line_words(line: Column) -> Column:
@@ -42,7 +42,7 @@ def smallest_runs(codes: str) -> Column:
 
 def changes_allowed(n_words: Column) -> Column:
     """How many words may differ between similar lines of which the longer one has ``n_words``."""
-    return F.floor(n_words * (1 - MIN_SIMILARITY))
+    return F.floor(n_words * (100 - MIN_PERCENT) / 100)
 
 
 def odd_words(words: Column) -> list[Column]:
