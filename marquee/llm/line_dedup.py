@@ -5,8 +5,8 @@ similar lines keeps its first occurrence. Lines are only compared if they have a
 in common among the ten runs with the smallest hashes in each. A change spoils up to four runs, so
 two long lines with a tenth of their words changed still have three of seven runs in common, and
 all ten miss these in less than one pair of a hundred. Lines of up to 13 words are compared if they
-have any run in common, and with one change they always do. Lines of fewer than five words stay:
-too many of them repeat by chance.
+have any run in common, and with one change they always do.
+Exact copies go however short they are; only lines without any word stay.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from marquee.llm.components import connected_components
 from marquee.session import durable
 from marquee.sources.tables import read_table
 
-MIN_WORDS = 5
 RUN = 4  # words
 KEPT_RUNS = 10
 MIN_PERCENT = 90
+# Thai to Lao, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def line_words(line: Column) -> Column:
-    """Runs of letters and digits in lower case; characters beyond ASCII count as letters."""
-    return F.array_remove(F.split(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    """Runs of letters and digits in lower case; characters beyond ASCII count as letters.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), UNSPACED, " $1 "), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def smallest_runs(codes: str) -> Column:
@@ -123,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     words = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("at", "line")) \
                 .select("doc_id", "at", F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word)).alias("codes"))
     places = durable(words.select("doc_id", "at", F.xxhash64("codes").alias("hash"), F.size("codes").alias("n_words"),
-                                  smallest_runs("codes").alias("runs")), "lines").where(F.col("n_words") >= MIN_WORDS)
+                                  smallest_runs("codes").alias("runs")), "lines").where(F.col("n_words") > 0)
     first = F.min(F.struct("doc_id", "at")).alias("first")
     lines = durable(places.groupBy("hash").agg(first, F.first("runs").alias("runs"), F.count("*").alias("n"))
                           .select("hash", "runs", "first.doc_id", "first.at", "n"), "distinct-lines")
