@@ -25,7 +25,8 @@ from marquee.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 32, 8
-MIN_PERCENT = 85
+MIN_PERCENT = 80  # in common; pairs with exactly this share a band in 99.7 % of cases
+GROUP_PERCENT = 85  # for the groups that are reported
 TILE = 2000  # sets that one task compares with each other
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -81,7 +82,7 @@ def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_key", "bands"])
 
 
-def link_sets(sets: list[np.ndarray], fresh: np.ndarray, min_percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], fresh: np.ndarray, min_percent: int) -> list[tuple[int, int]]:
     """Pairs of ``sets`` that join up everything with min_percent or more in common.
 
     Of each group of linked sets, enough pairs are returned to connect it. Sets are compared
@@ -110,7 +111,7 @@ def link_sets(sets: list[np.ndarray], fresh: np.ndarray, min_percent: int = MIN_
     return links
 
 
-def compare_tile(rows: pd.DataFrame) -> pd.DataFrame:
+def compare_tile(rows: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """Links (a, b) among the documents (doc_id, text, side) of one tile.
 
     A tile with two sides only has to link documents of different sides.
@@ -119,13 +120,13 @@ def compare_tile(rows: pd.DataFrame) -> pd.DataFrame:
     side = rows["side"].to_numpy()
     doc_ids = rows["doc_id"].tolist()
     if side.min() == side.max():
-        links = link_sets(sets, np.ones(len(sets), bool))
+        links = link_sets(sets, np.ones(len(sets), bool), min_percent)
     else:
-        links = link_sets(sets, side == side.max())
+        links = link_sets(sets, side == side.max(), min_percent)
     return pd.DataFrame([(doc_ids[a], doc_ids[b]) for a, b in links], columns=["a", "b"]).astype("int64")
 
 
-def link_neighbourhoods(members: DataFrame, docs: DataFrame, tile: int = TILE) -> DataFrame:
+def link_neighbourhoods(members: DataFrame, docs: DataFrame, min_percent: int, tile: int = TILE) -> DataFrame:
     """Links between documents of the same neighbourhood (doc_id, area) whose sets are alike.
 
     A neighbourhood of more than ``tile`` documents is dealt into parts, and every two parts meet
@@ -143,13 +144,14 @@ def link_neighbourhoods(members: DataFrame, docs: DataFrame, tile: int = TILE) -
         F.when(whole, 0).otherwise(F.greatest("part", "other")).alias("high"),
         F.when(whole, 0).otherwise(F.col("part")).alias("side"))
     texts = tiles.join(docs.select("doc_id", "text"), "doc_id")
-    return texts.groupBy("area", "low", "high").applyInPandas(compare_tile, "a long, b long")
+    return texts.groupBy("area", "low", "high").applyInPandas(lambda rows: compare_tile(rows, min_percent), "a long, b long")
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
+def group_documents(docs: DataFrame, min_percent: int) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
-    Linked documents share the smallest doc_id among them. Rows with equal doc_ids should be
+    Documents with ``min_percent`` of their sets in common are linked, and linked ones share the
+    smallest doc_id among them. Rows with equal doc_ids should be
     merged beforehand; rows without one are returned with a null component.
     """
     docs = docs.select("doc_id", "text")
@@ -163,19 +165,19 @@ def group_documents(docs: DataFrame) -> DataFrame:
     hubs = keyed.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = keyed.join(hubs, ["band", "key"]).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     areas = durable(connected_components(near).toDF("doc_id", "area"), "areas")
-    links = durable(link_neighbourhoods(areas, docs), "links")
+    links = durable(link_neighbourhoods(areas, docs, min_percent), "links")
     groups = connected_components(links).toDF("first", "group")
     grouped = copied.join(groups, "first", "left").select("doc_id", F.coalesce("group", "first").alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(grouped, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id.
 
     Columns stay as they are. Rows without a doc_id stay. Rows that share a doc_id stay or go together.
     """
-    repeats = group_documents(docs).where("doc_id <> component_id").select("doc_id")
+    repeats = group_documents(docs, min_percent).where("doc_id <> component_id").select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -184,5 +186,5 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A null or wordless text is linked with nothing. An empty table gives no rows.
     """
-    grouped = group_documents(read_table(spark, tables_dir, "documents"))
+    grouped = group_documents(read_table(spark, tables_dir, "documents"), GROUP_PERCENT)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
