@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources import fs
+
 # Settings every job relies on. Adaptive execution coalesces small shuffles, splits skewed
 # join partitions and switches joins to broadcast only when runtime sizes prove it small.
 JOB_CONF = {
@@ -67,4 +69,14 @@ def durable(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.scratch_folder = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files behind a result of ``durable`` once nothing reads it any more.
+
+    Takes only the very DataFrame that ``durable`` returned, so no other data can be lost.
+    """
+    fs.delete(stored.sparkSession, stored.scratch_folder)

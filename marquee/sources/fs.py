@@ -42,3 +42,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
