@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import durable
+from marquee.session import discard, durable
 
 
 def _star(links: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                          .distinct(), "links")
     before = None
     while True:
-        links = durable(small_star(large_star(links)), "links")
+        links, old = durable(small_star(large_star(links)), "links"), links
+        discard(old)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:
             break

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
+from marquee.llm.filters import keep_possible
 from marquee.session import durable
 from marquee.sources.tables import read_table
 
@@ -143,7 +144,7 @@ def link_neighbourhoods(members: DataFrame, docs: DataFrame, min_percent: int, t
         F.when(whole, 0).otherwise(F.least("part", "other")).alias("low"),
         F.when(whole, 0).otherwise(F.greatest("part", "other")).alias("high"),
         F.when(whole, 0).otherwise(F.col("part")).alias("side"))
-    texts = tiles.join(docs.select("doc_id", "text"), "doc_id")
+    texts = tiles.join(keep_possible(docs.select("doc_id", "text"), members, "doc_id"), "doc_id")
     return texts.groupBy("area", "low", "high").applyInPandas(lambda rows: compare_tile(rows, min_percent), "a long, b long")
 
 
