@@ -1,11 +1,11 @@
 """Removes lines that repeat, exactly or with small changes, anywhere in a corpus.
 
 Lines are normalised and compared by the edit similarity of their words. Each connected group of
-similar lines keeps its first occurrence. Lines are only compared if they have a run of four words
-in common among the ten runs with the smallest hashes in each. A change spoils up to four runs, so
-two long lines with a tenth of their words changed still have three of seven runs in common, and
-all ten miss these in less than one pair of a hundred. Lines of up to 13 words are compared if they
-have any run in common, and with one change they always do.
+similar lines keeps its first occurrence. Which lines are compared follows from their SimHash. It
+has ten blocks of 64 bits, and lines that agree in any block are compared. As one changed word may
+flip bits everywhere in a SimHash of the whole line, each block is the SimHash of five words
+only: those that come next on a ring of word hashes after the block's own mark. A change then spoils
+the blocks that hold the changed word, and the others stay equal.
 Exact copies go however short they are; only lines without any word stay.
 """
 
@@ -17,31 +17,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.session import durable
+from marquee.session import discard, durable
 from marquee.sources.tables import read_table
 
-RUN = 4  # words
-KEPT_RUNS = 10
+BLOCKS = 10
 MIN_PERCENT = 90
+SHORTEST = 9  # words; in shorter lines no word may differ
 # Thai to Lao, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
+LATER_SCRIPTS = r"[\u0E00-\x{3FFFF}]"
+BETWEEN_WORDS = r"[\x00-\x09\x0B-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F][\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*| [\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"  # all but single spaces
 
 
-def line_words(line: Column) -> Column:
-    """Runs of letters and digits in lower case; characters beyond ASCII count as letters.
+def normalised(text: Column) -> Column:
+    """Each line's words in lower case with one space between them; line breaks stay.
 
-    In scripts without spaces between words, each character is a word.
+    A word is a run of letters and digits, and characters beyond ASCII count as letters. In scripts
+    without spaces between words, each character is a word.
     """
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), UNSPACED, " $1 "), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
-
-
-def smallest_runs(codes: str) -> Column:
-    """The smallest hashes of runs of four words, from the column of a line's word hashes.
-
-    Lines too short for a changed or missing word have none.
-    """
-    runs = F.transform(F.sequence(F.lit(0), F.size(codes) - RUN), lambda at: F.xxhash64(*[F.get(codes, at + i) for i in range(RUN)]))
-    return F.when(changes_allowed(F.size(codes) + 1) > 0, F.slice(F.sort_array(F.array_distinct(runs)), 1, KEPT_RUNS))
+    has_unspaced = text.rlike(LATER_SCRIPTS)  # one range is much faster to look for than eight
+    spaced = F.when(has_unspaced, F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.regexp_replace(F.lower(spaced), BETWEEN_WORDS, " ")
 
 
 def changes_allowed(n_words: Column) -> Column:
@@ -49,6 +45,32 @@ def changes_allowed(n_words: Column) -> Column:
     return F.floor(n_words * (100 - MIN_PERCENT) / 100)
 
 
+def majority(a: Column, b: Column, c: Column) -> Column:
+    """Each bit as at least two of the three integers have it."""
+    return a.bitwiseAND(b).bitwiseOR(a.bitwiseXOR(b).bitwiseAND(c))
+
+
+def simhash_of_five(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
+    """Each bit as at least three of the five hashes have it: their bits are added up, all 64 at once."""
+    ones, twos = a.bitwiseXOR(b).bitwiseXOR(c), majority(a, b, c)
+    return majority(twos, majority(ones, d, e), ones.bitwiseXOR(d).bitwiseXOR(e))
+
+
+def with_blocks(lines: DataFrame) -> DataFrame:
+    """``lines`` (hash, line) as rows (hash, block), one for each block of the SimHash."""
+    marks = [i * (1 << 64) // BLOCKS - (1 << 63) for i in range(BLOCKS)]
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    codes = lines.where("hash is not null").select("hash", hashes.alias("codes"))
+    # Sorted in among the hashes, each mark tells how many of them lie before it.
+    ring = codes.select("hash", F.sort_array("codes").alias("ring"),
+                        F.sort_array(F.concat("codes", F.array(*[F.lit(mark).cast("long") for mark in marks]))).alias("marked"))
+    ring = ring.select("hash", "marked", F.concat("ring", F.slice("ring", 1, 5)).alias("ring"), F.size("ring").alias("n"))
+    nexts = [F.slice("ring", F.pmod(F.array_position("marked", F.lit(mark).cast("long")) - 1 - i, F.col("n")).cast("int") + 1, 5)
+             for i, mark in enumerate(marks)]
+    words = ring.select("hash", F.posexplode(F.array(*nexts)).alias("i", "next"))
+    return words.select("hash", F.xxhash64("i", simhash_of_five(*[F.coalesce(F.get("next", F.lit(k)), F.lit(0)) for k in range(5)])).alias("block"))
+
+
 def odd_words(words: Column) -> list[Column]:
     """256 bits in four integers: words are dealt to the bits, and those with an odd number are set."""
     def flip(quarter: int) -> Callable[[Column, Column], Column]:
@@ -78,17 +100,8 @@ def spelled(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def first_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(hash, line, traits) of ``lines`` (hash, doc_id, at): the spelled words, and what ``may_be_similar`` takes."""
-    places = lines.groupBy("doc_id").agg(F.collect_list(F.struct("at", "hash")).alias("places"))
-    found = docs.join(places, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("p"))
-    words = found.select("p.hash", line_words(F.get("lines", F.col("p.at"))).alias("words"))
-    return words.select("hash", spelled(F.col("words")).alias("line"), F.struct(
-        F.size("words").alias("n_words"), *[bits.alias(f"odd{i}") for i, bits in enumerate(odd_words(F.col("words")))]).alias("traits"))
-
-
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of line hashes whose ``texts`` are similar."""
+    """The ``pairs`` (a, b) of line hashes whose ``texts`` (hash, spelled, traits) are similar."""
     both = pairs.join(texts.toDF("a", "line_a", "traits_a"), "a").join(texts.toDF("b", "line_b", "traits_b"), "b")
     allowed = changes_allowed(F.greatest(F.length("line_a"), F.length("line_b")))
     distance = F.levenshtein("line_a", "line_b")
@@ -97,42 +110,65 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.when(may_be_similar(F.col("traits_a"), F.col("traits_b")), distance.between(0, allowed))).select("a", "b")
 
 
-def similar_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """(hash, group) of lines (hash, runs, doc_id, at) that are linked to another line.
+def in_slots(shared: DataFrame) -> DataFrame:
+    """``shared`` (hash, block, n_words) as rows (hash, slot, home): lines of one block and about one length.
 
-    First each line is compared with the smallest one that shares a run. That joins up most of a
-    large family of near copies. Then only pairs between different groups are left to compare.
+    Lengths fall into classes a ninth apart, so similar lines are at most one class apart. Each line
+    is at home in its own class and a guest in the next one, where it meets the longer lines.
     """
-    keyed = lines.select("hash", F.explode("runs").alias("run"))
-    hubs = keyed.groupBy("run").agg(F.min("hash").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = durable(keyed.join(hubs.select("run", "hub"), "run"), "shared-runs")
-    texts = durable(first_texts(lines.join(shared.select("hash").distinct(), "hash", "left_semi"), docs), "texts")
-    spokes = shared.where("hub <> hash").select(F.col("hub").alias("a"), F.col("hash").alias("b")).distinct()
-    links = durable(similar(spokes, texts), "links")
+    size = F.floor(F.log("n_words") / F.log(F.lit(10 / 9)))
+    rows = shared.select("hash", "block", F.explode(F.array(
+        F.struct(size.alias("class"), F.lit(True).alias("home")), F.struct((size + 1).alias("class"), F.lit(False).alias("home")))).alias("s"))
+    return rows.select("hash", F.xxhash64("block", "s.class").alias("slot"), "s.home")
+
+
+def similar_groups(lines: DataFrame) -> DataFrame:
+    """(hash, group) of ``lines`` (hash, line, n_words) that are similar to another line.
+
+    First each line is compared with one line of each of its slots, the hub. Every slot draws its own,
+    so a line of a large family meets several others, and nearly all of the family is joined up. Then
+    only pairs between different groups are left to compare.
+    """
+    ends = F.min("hash").alias("low"), F.max("hash").alias("high")
+    blocks = with_blocks(lines).repartition("block")  # dealt out once, for the common blocks and for the join
+    common = blocks.groupBy("block").agg(*ends).where("low < high").select("block")
+    met = in_slots(blocks.join(common, "block").join(lines.select("hash", "n_words"), "hash"))
+    met = durable(met, "met")
+    drawn = F.min(F.struct(F.xxhash64("slot", "hash"), "hash"))["hash"].alias("hub")
+    hubs = met.groupBy("slot").agg(drawn, *ends, F.max("home").alias("used")).where("low < high and used")
+    slots = durable(met.join(hubs.select("slot", "hub"), "slot"), "slots")
+    discard(met)
+    words = F.split("line", " ")
+    texts = durable(lines.join(slots.select("hash").distinct(), "hash", "left_semi").select("hash", spelled(words).alias("line"), F.struct(
+        "n_words", *[bits.alias(f"odd{i}") for i, bits in enumerate(odd_words(words))]).alias("traits")), "texts")
+    spokes = slots.where("hub <> hash").select(F.greatest("hub", "hash").alias("a"), F.least("hub", "hash").alias("b"))
+    links = durable(similar(spokes.distinct(), texts), "links")
     groups = connected_components(links).toDF("hash", "group")
-    grouped = durable(shared.drop("hub").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-runs")
-    mixed = grouped.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    grouped = grouped.join(mixed, "run", "left_semi").join(texts.select("hash", "traits"), "hash").select("hash", "traits", "run", "group")
-    a = grouped.toDF("a", "traits_a", "run", "group_a")
-    b = grouped.toDF("b", "traits_b", "run", "group_b")
-    rest = a.join(b, (a["run"] == b["run"]) & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b"))
+    grouped = durable(slots.drop("hub").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash")), "grouped-slots")
+    mixed = grouped.groupBy("slot").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    grouped = grouped.join(mixed, "slot", "left_semi").join(texts.select("hash", "traits"), "hash").select("slot", "hash", "home", "traits", "group")
+    a = grouped.where("home").drop("home").toDF("slot", "a", "traits_a", "group_a")
+    b = grouped.toDF("slot", "b", "home_b", "traits_b", "group_b")
+    rest = a.join(b, (a["slot"] == b["slot"]) & (F.col("group_a") != F.col("group_b")) & (~F.col("home_b") | (F.col("a") < F.col("b")))
                   & may_be_similar(F.col("traits_a"), F.col("traits_b")))
-    more = similar(durable(rest.select("a", "b").distinct(), "pairs"), texts)
+    more = similar(rest.select("a", "b").distinct(), texts)
     return connected_components(links.unionByName(more)).toDF("hash", "group")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, at) of every line that repeats an earlier one, by document id and line number."""
-    # The outer forms of posexplode spare a filter for empty arrays, which would split every text twice.
-    words = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("at", "line")) \
-                .select("doc_id", "at", F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word)).alias("codes"))
-    places = durable(words.select("doc_id", "at", F.xxhash64("codes").alias("hash"), F.size("codes").alias("n_words"),
-                                  smallest_runs("codes").alias("runs")), "lines").where(F.col("n_words") > 0)
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    lines = durable(places.groupBy("hash").agg(first, F.first("runs").alias("runs"), F.count("*").alias("n"))
-                          .select("hash", "runs", "first.doc_id", "first.at", "n"), "distinct-lines")
-    grouped = lines.join(similar_groups(lines, docs), "hash", "left").withColumn("group", F.coalesce("group", "hash"))
-    grouped = grouped.select("hash", "group", "n", F.struct("doc_id", "at").alias("first"))
+    # The outer form of posexplode spares a filter for empty arrays, which would split every text twice.
+    lines = docs.select("doc_id", F.posexplode_outer(F.split(normalised(F.col("text")), "\n")).alias("at", "line"))
+    lines = lines.select("doc_id", "at", F.trim("line").alias("line"))
+    lines = durable(lines.where("line <> ''").select("doc_id", "at", F.xxhash64("line").alias("hash"), "line"), "lines")
+    first = F.min(F.struct("doc_id", "at", "line")).alias("first")
+    n_words = F.length("first.line") - F.length(F.replace("first.line", F.lit(" "), F.lit(""))) + 1
+    distinct = durable(lines.groupBy("hash").agg(first, F.count("*").alias("n"))
+                             .select("hash", "n", "first.doc_id", "first.at", "first.line", n_words.alias("n_words")), "distinct-lines")
+    places = durable(lines.select("doc_id", "at", "hash"), "places")
+    discard(lines)
+    grouped = distinct.join(similar_groups(distinct.where(F.col("n_words") >= SHORTEST).select("hash", "line", "n_words")), "hash", "left")
+    grouped = grouped.select("hash", F.coalesce("group", "hash").alias("group"), "n", F.struct("doc_id", "at").alias("first"))
     keepers = grouped.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeats = grouped.select("hash", "group").join(keepers.select("group", "first"), "group").select("hash", "first")
     return places.join(repeats, "hash").where(F.struct("doc_id", "at") > F.col("first")).select("doc_id", "at")
@@ -155,6 +191,13 @@ def drop_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFram
     return packed.select(*columns, *([n_gone.alias(removed)] if removed else []))
 
 
+def drop_repeated_lines_and_empty_documents(docs: DataFrame) -> DataFrame:
+    """``drop_repeated_lines`` without the documents that had words and lost all their lines."""
+    mark = "lines_removed_from_" + "_".join(docs.columns)  # no column of docs has this name
+    cleaned = drop_repeated_lines(docs, mark)
+    return cleaned.where((F.col(mark) == 0) | F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x00-\x20]")).drop(mark)
+
+
 def dedupe_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat earlier ones, and how many went."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
