@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -37,8 +38,8 @@ SEEK_TABLE_MAGIC = 0x184D2A5E  # a skippable frame that holds a seek table
 SEEKABLE_MAGIC = 0x8F92EAB1  # the last four bytes of a seekable file
 HAS_CHECKSUMS = 0x80
 
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's white space
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+# The published pattern by which byte-level BPE splits text before it merges bytes.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 MANIFEST = "file string, part int, documents long, tokens long"
 
@@ -109,27 +110,39 @@ class TokenFile:
 class WordCachingEncoder:
     """The tokenizers library, called once for each new piece of text.
 
-    A piece is a run of other characters with the white space before it. The split pattern of
-    byte-level BPE never joins a character to white space after it, so pieces can be encoded apart.
+    Pieces are cut as the tokenizer itself cuts text: at special tokens' strings, then by its split
+    pattern. Pieces in use stay known; when ``max_chars`` of them have come in, those not seen since
+    the last time are forgotten.
     """
 
-    def __init__(self, content: bytes, max_chars: int = 8_000_000):
+    def __init__(self, content: bytes, max_chars: int = 4_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.max_chars = max_chars  # in pieces that are kept
+        specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")" if specials else "(?!)")
+        self.max_chars = max_chars
         self.chars = 0
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def split(self, text: str) -> list[str]:
+        if not self.special.search(text):
+            return PIECE.findall(text)
+        parts = self.special.split(text)  # every second part is a special token's string
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else PIECE.findall(part))]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit little-endian integers."""
         if self.chars > self.max_chars:
-            self.pieces.clear()
-            self.chars = 0
-        split = [PIECE.findall(text) for text in texts]
-        new = list(set().union(*split) - self.pieces.keys())
-        self.chars += sum(map(len, new))
+            self.pieces, self.older, self.chars = {}, self.pieces, 0
+        split = [self.split(text) for text in texts]
+        missing = set().union(*split) - self.pieces.keys()
+        self.chars += sum(map(len, missing))
+        back = missing & self.older.keys()
+        self.pieces.update((piece, self.older[piece]) for piece in back)
+        new = list(missing - back)
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.pieces.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found))
         for pieces in split:
