@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm.bpe_codec import encode_documents
 from marquee.llm.decontamination import drop_contaminated_documents
-from marquee.llm.line_dedup import drop_repeated_lines
+from marquee.llm.line_dedup import drop_repeated_lines_and_empty_documents
 from marquee.llm.near_dedup import drop_near_duplicates
 from marquee.llm.quality import drop_poor_documents
 from marquee.llm.tokenizer_files import tokenizer_content
@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines_and_empty_documents(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def durable(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     it cheaper to write and read than a row-serialized RDD checkpoint.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     stored.scratch_folder = path
     return stored
@@ -77,6 +77,8 @@ def durable(df: DataFrame, purpose: str = "materialized") -> DataFrame:
 def discard(stored: DataFrame) -> None:
     """Delete the files behind a result of ``durable`` once nothing reads it any more.
 
-    Takes only the very DataFrame that ``durable`` returned, so no other data can be lost.
+    Takes only the very DataFrame that ``durable`` returned, so no other data can be lost. A
+    garbage collection on the driver then lets Spark drop the shuffle files of finished queries too.
     """
     fs.delete(stored.sparkSession, stored.scratch_folder)
+    stored.sparkSession.sparkContext._jvm.System.gc()
