@@ -46,17 +46,17 @@ def upsert_table(wh: Warehouse, name: str, source: DataFrame, buckets: list[int]
                  trusted: bool = False, earliest_lineage: bool = False) -> None:
     """Merge ``source`` into table ``name``, rewriting only the buckets it touches.
 
+    A table that has outgrown its buckets is written whole, dealt into more of them.
     ``buckets`` may be given when already known; ``trusted`` skips the duplicate-key check for
     sources unique by construction (a star built by the cleaning step).
     """
     if not trusted:
         merge.check_unique(source, MERGE_KEYS[name], name)
-    if wh.written(name):
+    if wh.written(name) and not wh.outgrown(name):
         buckets = wh.touched(name, source) if buckets is None else buckets
         if buckets:
             wh.rewrite_buckets(name, _merge(name, wh.read_buckets(name, buckets), source, earliest_lineage))
-    else:
-        # First write under this root: the starting rows come from the seed folder.
+    else:  # in a first write under this root, the starting rows come from the seed folder
         wh.replace(name, _merge(name, wh.read(name), source, earliest_lineage))
 
 
@@ -88,7 +88,7 @@ def load_star_batch(wh: Warehouse, star: StarBatch, run_id: str, log: AuditLog,
         with log.stage(run_id, stage) as st:
             st.count_rows = count
             if stage.startswith("load_"):
-                wh.replace(name, rows)
+                wh.replace(name, rows, count)
             else:
                 upsert_table(wh, name, rows, buckets, trusted=True)
 
@@ -192,11 +192,7 @@ def _with_newer_loaded_runs(wh: Warehouse, rows: DataFrame, history: DataFrame)
              .join(loaded_runs(wh), "run_id", "left_semi")
              .join(rows.select("run_id").distinct(), "run_id", "left_anti")
              .where(F.struct("created_at", "run_id") > oldest))
-    run_ids = [r.run_id for r in newer.collect()]
-    if not run_ids:
-        return rows
-    again = history.where(F.col("run_id").isin(run_ids)).select(*STAGING_COLUMNS)
-    return rows.unionByName(again)
+    return rows.unionByName(history.join(newer, "run_id", "left_semi").select(*STAGING_COLUMNS))
 
 
 def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None,

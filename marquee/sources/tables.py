@@ -15,6 +15,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+MARKER = "_marquee_table"
+
+
+def stored_table(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """(bucket count, data folder) of a warehouse table, as its marker file tells; no count without one.
+
+    A table that was written anew lies in a version folder of its own, which the marker names.
+    """
+    buckets, _, version = (fs.read_text(spark, f"{folder}/{MARKER}") or "").partition(" ")
+    return buckets or None, f"{folder}/{version}" if version else folder
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base``: a ``<name>.parquet`` file or folder, or else a table
     folder ``<name>/`` as the warehouse writes it (partitioned by bucket or by run), returned
@@ -28,7 +40,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         # Staging and the log are stored as declared; the other tables add their bucket column.
         stored = schema if name in ("staged_titles", "etl_log") else T.StructType(
             [*schema.fields, T.StructField("key_bucket", T.IntegerType())])
-        return spark.read.schema(stored).parquet(folder).select(*schema.fieldNames())
+        return spark.read.schema(stored).parquet(stored_table(spark, folder)[1]).select(*schema.fieldNames())
     return spark.read.parquet(path)
 
 

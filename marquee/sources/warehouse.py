@@ -4,9 +4,12 @@ Each warehouse table lives in ``<root>/<table>/`` partitioned by ``key_bucket``,
 table's merge key modulo a fixed bucket count. An upsert reads only the buckets the batch
 touches (partition pruning), merges them, and overwrites just those buckets (dynamic partition
 overwrite, which moves the new files into place only after all old ones have been read). A
-table's bucket count follows its size when it is created. It is stored in a marker file beside
-the data, which also tells a finished table from the remains of a failed first write. The small
-fixed genre and country dimensions use one bucket.
+table's bucket count follows its size. The small fixed genre and country dimensions use one bucket.
+
+Writing a whole table, for the first time, for a rebuild or because it has outgrown its buckets,
+fills a new version folder inside the table's. Only then does the table's marker file, which holds
+the bucket count too, name the new folder. An attempt that stops midway leaves the older version as
+it was. Older versions are never deleted here, as other jobs may still read them.
 
 A warehouse may start from a read-only folder of tables (``seed``): until a table is first
 written under the root, reads fall back on ``<seed>/<table>.parquet``. Append-only tables
@@ -15,6 +18,7 @@ written under the root, reads fall back on ``<seed>/<table>.parquet``. Append-on
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +28,14 @@ from pyspark.sql import types as T
 from marquee.functions.keys import row_id
 from marquee.schemas import FACT_KEY, TABLE_SCHEMAS
 from marquee.sources import fs
-from marquee.sources.tables import table_path
+from marquee.sources.tables import MARKER, stored_table, table_path
 
 BUCKET = "key_bucket"
-MARKER = "_marquee_table"
 # Buckets of a table written before bucket counts were stored with the tables.
 DEFAULT_BUCKETS = 64
 ROWS_PER_BUCKET = 200_000
+# A table is dealt into new buckets once they hold this many times their rows on average.
+OUTGROWN = 2
 # Rows per output file; a large bucket is split into several files of at most this many rows.
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -68,10 +73,11 @@ class Warehouse:
 
     def written(self, name: str) -> bool:
         """Whether a first write of the table under the root has finished."""
-        return self._marker(name) is not None or fs.committed(self.spark, self.path(name))
+        return self._stored(name)[0] is not None or fs.committed(self.spark, self.path(name))
 
-    def _marker(self, name: str) -> str | None:
-        return fs.read_text(self.spark, f"{self.path(name)}/{MARKER}")
+    def _stored(self, name: str) -> tuple[str | None, str]:
+        """(bucket count, folder of the current version)."""
+        return stored_table(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether the table exists, under the root or in the seed."""
@@ -87,7 +93,7 @@ class Warehouse:
             if seed is not None:
                 parts.append(self.spark.read.parquet(seed).select(*schema.fieldNames()))
         if self.written(name):
-            parts.append(self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+            parts.append(self.spark.read.schema(self._stored_schema(name)).parquet(self._stored(name)[1])
                          .select(*schema.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -104,43 +110,57 @@ class Warehouse:
         if name in SINGLE_BUCKET:
             return 1
         if name not in self._stored_buckets:
-            stored = self._marker(name)
+            stored = self._stored(name)[0]
             if stored is None:
                 return self.buckets or DEFAULT_BUCKETS
             self._stored_buckets[name] = int(stored)
         return self._stored_buckets[name]
 
-    def bucket_of(self, name: str, col: str | None = None) -> F.Column:
+    def bucket_of(self, name: str, col: str | None = None, buckets: int | None = None) -> F.Column:
         key = F.col(col or BUCKET_KEYS[name])
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets_of(name))).cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(buckets or self.buckets_of(name))).cast("int")
 
     # -- writes ----------------------------------------------------------------------------
-    def _bucketed(self, name: str, rows: DataFrame) -> DataFrame:
+    def _bucketed(self, name: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Rows with their bucket, shuffled so that a bucket is written by as few tasks as possible.
 
         Without the shuffle every task would write a file into every bucket it meets. The
         rebalance keeps a normal bucket in one task and lets adaptive execution split a bucket
         that holds an outsized share of the rows across several tasks.
         """
-        with_bucket = rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name))
+        with_bucket = rows.select(*TABLE_SCHEMAS[name].fieldNames()).withColumn(BUCKET, self.bucket_of(name, buckets=buckets))
         dealt = with_bucket.hint("rebalance", BUCKET)
         if "row_id" in dealt.columns:
             # After the shuffle, so that a task that is run again cannot repeat another task's ids.
             dealt = dealt.withColumn("row_id", F.coalesce("row_id", row_id()))
         return dealt
 
-    def _write(self, rows: DataFrame, name: str, dynamic: bool) -> None:
-        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(self.path(name))
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Write the buckets in ``rows``; others in ``folder`` stay."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(BUCKET).parquet(folder))
+
+    def replace(self, name: str, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Write the whole table as a new version. ``rows`` may read the version before.
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Write the whole table (first load, or a rebuild). The rows must not read this table."""
-        if name not in SINGLE_BUCKET:
-            self._stored_buckets[name] = self.buckets or max(1, -(-rows.count() // ROWS_PER_BUCKET))
-        self._write(self._bucketed(name, rows), name, dynamic=False)
-        fs.write_text(self.spark, f"{self.path(name)}/{MARKER}", str(self.buckets_of(name)))
+        ``n_rows`` is their number, roughly, where the caller knows it; otherwise they are counted.
+        """
+        buckets = 1 if name in SINGLE_BUCKET else self.buckets
+        if buckets is None:
+            buckets = max(1, -(-(rows.count() if n_rows is None else n_rows) // ROWS_PER_BUCKET))
+        version = f"version-{uuid.uuid4().hex[:12]}"
+        self._write(self._bucketed(name, rows, buckets), f"{self.path(name)}/{version}")
+        fs.write_text(self.spark, f"{self.path(name)}/{MARKER}", f"{buckets} {version}")
+        self._stored_buckets[name] = buckets
+
+    def stored_rows(self, name: str) -> int:
+        """Rows of a written table, added up from the files' footers."""
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self._stored(name)[1]).count()
+
+    def outgrown(self, name: str) -> bool:
+        """Whether a table has become too large for its bucket count (one set by hand is kept)."""
+        return (name not in SINGLE_BUCKET and self.buckets is None
+                and self.stored_rows(name) > OUTGROWN * ROWS_PER_BUCKET * self.buckets_of(name))
 
     def touched(self, name: str, source: DataFrame) -> list[int]:
         """Buckets holding the source's keys; at most ``buckets`` small integers."""
@@ -150,13 +170,13 @@ class Warehouse:
     def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
         """Rows of the given buckets only; the bucket filter prunes partitions at the scan."""
         schema = TABLE_SCHEMAS[name]
-        return (self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        return (self.spark.read.schema(self._stored_schema(name)).parquet(self._stored(name)[1])
                     .where(F.col(BUCKET).isin(buckets))
                     .select(*schema.fieldNames()))
 
     def rewrite_buckets(self, name: str, merged: DataFrame) -> None:
         """Overwrite only the buckets present in ``merged``, which may read the buckets it replaces."""
-        self._write(self._bucketed(name, merged), name, dynamic=True)
+        self._write(self._bucketed(name, merged), self._stored(name)[1])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to an append-only table (staging partitioned by run, or the audit log)."""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import dashboard, ingest, load, staging
+from marquee.plans.load.jobs import upsert_table
 from marquee.session import require_shared
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
@@ -28,6 +29,32 @@ def test_bucket_count_follows_size_and_is_kept(spark, sf0001, workdir, monkeypat
     assert Warehouse(spark, workdir).buckets_of("fact_movie") == -(-fact.count() // 50)
 
 
+def test_a_table_is_dealt_into_more_buckets_as_it_grows(spark, sf0001, workdir, monkeypatch):
+    fact = read_table(spark, sf0001, "fact_movie").dropDuplicates(["imdb_code", "genre_id", "country_id", "director_id"])
+    few, many = fact.where("hash(imdb_code) % 10 = 0"), fact.where("hash(imdb_code) % 10 <> 0")
+    wh = Warehouse(spark, workdir)
+    wh.replace("fact_movie", few)
+    assert wh.buckets_of("fact_movie") == 1
+    monkeypatch.setattr("marquee.sources.warehouse.ROWS_PER_BUCKET", 20)
+    upsert_table(wh, "fact_movie", many)  # the table written before had outgrown its bucket
+    grown = Warehouse(spark, workdir)
+    assert grown.buckets_of("fact_movie") == -(-fact.count() // 20) > 3
+    assert grown.read("fact_movie").select("imdb_code", "genre_id", "votecount").exceptAll(
+        fact.select("imdb_code", "genre_id", "votecount")).isEmpty() and grown.read("fact_movie").count() == fact.count()
+    upsert_table(grown, "fact_movie", few)  # touches a few buckets only and changes nothing
+    assert read_table(spark, workdir, "fact_movie").count() == fact.count()
+
+
+def test_a_stopped_write_leaves_the_older_table(spark, sf0001, workdir):
+    fact = read_table(spark, sf0001, "fact_movie")
+    Warehouse(spark, workdir).replace("fact_movie", fact)
+    broken = fact.withColumn("votecount", F.when(F.col("votecount") > 0, F.raise_error(F.lit("stopped"))).otherwise(0).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        Warehouse(spark, workdir).replace("fact_movie", broken, n_rows=100)
+    again = Warehouse(spark, workdir).read("fact_movie")
+    assert again.count() == fact.count() and again.exceptAll(fact).isEmpty()
+
+
 def test_rebuild_replaces_an_older_warehouse(spark, sf0001, workdir):
     load.load_star(spark, sf0001, f"{workdir}/used")
     again = load.rebuild_warehouse(spark, sf0001, f"{workdir}/used").drop("row_id")
