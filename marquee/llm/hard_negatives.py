@@ -13,11 +13,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.session import durable
-from marquee.sources.tables import read_table
 
 BLOCK = 8192  # vectors
 BATCH = 512  # anchors that one task row carries
@@ -138,23 +137,12 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, n_positives: int
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
-def usable_vectors(embeddings: DataFrame, label: Column | str = "label") -> DataFrame:
-    """(vec_id, label, vector) with components in units of 1/256, rounded down.
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, label, vector) of ``embeddings`` (vec_id, label, embedding), in units of 1/256, rounded down.
 
     Rows without an id, a label or a vector, or with a component that is null or not finite, are left out.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)))
-    return usable.select("vec_id", (F.col(label) if isinstance(label, str) else label).cast("long").alias("label"), vector.alias("vector"))
-
-
-def mine_embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives for every fiftieth vector of ``embeddings``.
-
-    A seventh of the labels are moved on by one first, to have mislabelled vectors among them.
-    An empty table gives no rows.
-    """
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = durable(usable_vectors(read_table(spark, tables_dir, "embeddings"), label), "vectors")
-    return mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+    return usable.select("vec_id", F.col("label").cast("long").alias("label"), vector.alias("vector"))

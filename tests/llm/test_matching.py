@@ -9,6 +9,7 @@ import pytest
 
 from marquee.llm import exact_dedup, hard_negatives, infilling
 
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 DOCUMENTS = "doc_id long, text string, place string, digest string"
 
 
@@ -86,15 +87,15 @@ def best(rows, k):
 
 
 @pytest.mark.parametrize("size", [8192, 40])
-def test_hard_negatives(spark, workdir, monkeypatch, size):
+def test_hard_negatives(spark, monkeypatch, size):
     monkeypatch.setattr(hard_negatives, "BLOCK", size)
     random_numbers = np.random.default_rng(3)
     vectors = random_numbers.normal(0.02, 0.1, (400, 6)).round(2).tolist()
     rows = [(i, v, i % 4) for i, v in enumerate(vectors)]
     rows[50:57] = [(50, None, 1), (51, [0.1, None] + [0.0] * 4, 1), (52, [float("nan")] * 6, 2), (53, [float("inf")] * 6, 2),
                    (54, [0.1] * 6, None), (55, [0.0] * 6, 1), (56, [0.1] * 6, 3)]
-    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{workdir}/embeddings.parquet")
-    known = {i: ([math.floor(256 * float(np.float32(x))) for x in v], (label + 1) % 10 if i % 7 == 0 else label)
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    known = {i: ([math.floor(256 * float(np.float32(x))) for x in v], label)
              for i, v, label in rows if v and label is not None and all(x is not None and math.isfinite(x) for x in v)}
     want = set()
     for anchor in (i for i in known if i % 50 == 0):
@@ -102,7 +103,8 @@ def test_hard_negatives(spark, workdir, monkeypatch, size):
         for positive, positive_id, _ in best([s for s in scored if s[2]], 5):
             fitting = [s for s in scored if not s[2] and 50 * positive <= 100 * s[0] <= 95 * positive]
             want |= {(anchor, positive_id, rank, i, positive, score) for rank, (score, i, _) in enumerate(best(fitting, 3), 1)}
-    got = hard_negatives.mine_embedding_negatives(spark, workdir).collect()
+    vectors = hard_negatives.usable_vectors(embeddings)
+    got = hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0")).collect()
     assert len(got) == len(want) > 50 and set(map(tuple, got)) == want
 
 
@@ -117,6 +119,7 @@ def test_threshold_search_reads_only_part_of_the_lists():
 
 def test_empty_tables(spark, workdir):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{workdir}/documents.parquet")
-    spark.createDataFrame([], "vec_id long, embedding array<float>, label int").write.parquet(f"{workdir}/embeddings.parquet")
-    for query in (exact_dedup.group_exact_duplicates, infilling.prepare_infilling, hard_negatives.mine_embedding_negatives):
+    for query in (exact_dedup.group_exact_duplicates, infilling.prepare_infilling):
         assert query(spark, workdir).collect() == []
+    vectors = hard_negatives.usable_vectors(spark.createDataFrame([], EMBEDDINGS))
+    assert hard_negatives.mine_hard_negatives(vectors, vectors).collect() == []
