@@ -21,6 +21,7 @@ from marquee.plans.dashboard.rankings import (
     recommend_all_ages,
     recommend_anniversary,
     recommend_by_age,
+    recommend_for_viewers,
     top_by_duration,
     top_by_genre,
     top_by_rating_sum,
@@ -49,6 +50,7 @@ __all__ = [
     "recommend_all_ages",
     "recommend_anniversary",
     "recommend_by_age",
+    "recommend_for_viewers",
     "similar_titles",
     "top_by_duration",
     "top_by_genre",

@@ -12,7 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.movie import AGE_BANDS, SHORT_MOVIE_MAX_MINUTES, age_band, anniversary_flag, exact_sum
+from marquee.functions.movie import (
+    AGE_BANDS,
+    SHORT_MOVIE_MAX_MINUTES,
+    age_band,
+    age_genres,
+    anniversary_flag,
+    duration_class,
+    exact_sum,
+    genre_match,
+)
 from marquee.operators.ranking import filter_members, mean_ranking, top_k
 from marquee.operators.star import with_details, with_lookup
 from marquee.sources.tables import Tables
@@ -65,6 +74,33 @@ def recommend_all_ages(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return ranked.select("band", "rank", "title", F.col("_exact").cast("double").alias("avg_rating"))
 
 
+def recommend_for_viewers(spark: SparkSession, tables_dir: str, viewers: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
+    """For every viewer the best-rated titles of their age and preferred length that they haven't seen.
+
+    ``viewers`` has (viewer_id, age, length), where length is a duration class, and ``seen`` has
+    (viewer_id, title). Viewers of one taste, an age band and a length, share one ranking of titles.
+    Whoever has seen n titles finds theirs among its first n + k places, so only those are looked up.
+    """
+    t = Tables(spark, tables_dir)
+    taste = ["genres", "length"]
+    viewers = viewers.select("viewer_id", "length", age_genres(F.col("age")).alias("genres"))
+    tastes = F.broadcast(viewers.select(*taste).distinct())  # one row at most for each age band and length
+    rows = titled_rows(t).select("title", "genre", "rating", duration_class("runtime").alias("length"))
+    partial = rows.groupBy("length", "genre", "title").agg(
+        F.sum(F.col("rating").cast("decimal(38,18)")).alias("total"), F.count("rating").alias("n"))
+    means = partial.join(tastes, (partial["length"] == tastes["length"]) & genre_match(tastes["genres"], partial["genre"])).groupBy(
+        tastes["genres"], tastes["length"], "title").agg(F.when(F.sum("n") > 0, F.round(F.sum("total") / F.sum("n"), 6)).alias("mean"))
+    places = Window.partitionBy(*taste).orderBy(F.col("mean").desc_nulls_last(), "title")
+    ranked = means.withColumn("place", F.row_number().over(places))
+    seen = seen.select("viewer_id", "title").distinct()
+    n_seen = seen.groupBy("viewer_id").agg(F.count("*").cast("int").alias("n_seen"))
+    looked_up = viewers.join(n_seen, "viewer_id", "left").withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.coalesce("n_seen", F.lit(0)) + k)))
+    found = looked_up.join(ranked, [*taste, "place"]).join(seen, ["viewer_id", "title"], "left_anti")
+    picked = top_k(found, k, [F.col("place")], partition_by=["viewer_id"])
+    return picked.select("viewer_id", "rank", "title", F.col("mean").cast("double").alias("avg_rating"))
+
+
 def top_per_genre_all(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The best-rated titles of every genre text, ranked together per genre."""
     t = Tables(spark, tables_dir)
