@@ -31,6 +31,8 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.ids, self.labels, self.vectors = ids, labels, vectors
         self.ascending = np.argsort(vectors, axis=0, kind="stable")
+        self.largest = int(np.abs(vectors).max(initial=0))
+        self.floats = vectors.astype(np.float64)
 
     def search(self, anchor: int, label: int, vector: np.ndarray, same_label: bool, windows: list[tuple[int, int]],
                k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -39,6 +41,10 @@ class SortedLists:
         They have the anchor's label, or another one, as ``same_label`` says. The anchor itself is left out.
         """
         n = len(self.ids)
+        # Below 2**53 floating-point sums of integers are exact, and much faster.
+        vectors, query = self.vectors, vector
+        if self.largest * int(np.abs(vector).sum()) < 1 << 53:
+            vectors, query = self.floats, vector.astype(np.float64)
         scores, seen = np.zeros(n, np.int64), np.zeros(n, bool)
         allowed = ((self.labels == label) == same_label) & (self.ids != anchor)
         used = np.flatnonzero(vector)
@@ -52,12 +58,12 @@ class SortedLists:
             new[met] = True
             new = np.flatnonzero(new & ~seen)
             seen[new] = True
-            scores[new] = self.vectors[new] @ vector
+            scores[new] = vectors[new] @ query
             read, depth = until, 2 * depth
             candidates = np.flatnonzero(seen & allowed)
             reached = scores[candidates]
             inside = [candidates[(reached >= low) & (reached <= high)] for low, high in windows]
-            if read == n:
+            if seen.all():
                 break
             last = self.ascending[np.where(falling, n - read, read - 1), used]
             threshold = int(self.vectors[last, used] @ vector[used])
