@@ -3,20 +3,26 @@
 The automaton holds every run of words that occurs in any item. A document's words are streamed
 through it once; after each word it knows the longest run ending there that some item contains.
 Where that run reaches the window length (or a whole shorter item), the document's words are hit.
+Documents that consist of items to a good part can be dropped, or only the hit passages cut out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import durable
 from marquee.sources.tables import read_table
 
 WINDOW = 13
+LONGEST_LEFT = 25  # words of an item that may stay in an otherwise clean document
 MAX_BLOCK_BYTES = 2_000_000  # of item texts in one automaton
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -144,9 +150,8 @@ def item_blocks(items: DataFrame, max_bytes: int = MAX_BLOCK_BYTES) -> Iterator[
         yield [tuple(row) for row in rows.collect()]
 
 
-def scanner(automaton: ItemAutomaton, spark: SparkSession):
+def scanner(shared: Broadcast):
     """A function of a text column that returns its words, hit spans and matched items."""
-    shared = spark.sparkContext.broadcast(automaton)
 
     @F.arrow_udf("n_words long, spans array<struct<start: long, end: long>>, items array<string>")
     def scan(texts: pa.Array) -> pa.Array:
@@ -164,30 +169,49 @@ def scanner(automaton: ItemAutomaton, spark: SparkSession):
     return scan
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, into: str = "contamination") -> DataFrame:
-    """``docs`` with a struct column ``into``: n_words, n_hit and items of each text.
+def scan_texts(docs: DataFrame, items: DataFrame, into: str) -> DataFrame:
+    """``docs`` with a struct column ``into``: n_words, spans and items of each text.
 
-    A word is hit if any window of an item covers it. Several blocks of items are scanned one after
-    another and their spans are merged. Null texts and items have no words.
+    Items that need several automata are scanned block by block. Each block's matches are written
+    before the next automaton is built, so the driver and the workers hold one at a time.
     """
     text = F.coalesce("text", F.lit(""))
-    scans = [scanner(ItemAutomaton((name, words_of(text)) for name, text in block), docs.sparkSession)(text)
-             for block in item_blocks(items)]
-    if not scans:
-        scans = [scanner(ItemAutomaton([]), docs.sparkSession)(text)]
-    scanned = docs.withColumn(into, F.array(*scans))
-    if len(scans) == 1:
-        spans, found = F.col(into)[0]["spans"], F.col(into)[0]["items"]
-    else:
-        spans = F.array_sort(F.flatten(F.transform(into, lambda s: s["spans"])))
-        found = F.array_distinct(F.flatten(F.transform(into, lambda s: s["items"])))
+    share = lambda block: docs.sparkSession.sparkContext.broadcast(
+        ItemAutomaton((name, words_of(item)) for name, item in block))
+    blocks = item_blocks(items)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return docs.withColumn(into, scanner(share(first))(text))
+
+    row = f"{into}_row"
+    docs = durable(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    parts = []
+    for block in chain([first, second], blocks):
+        automaton = share(block)
+        scanned = docs.select(row, scanner(automaton)(text).alias(into)).select(row, f"{into}.*")
+        parts.append(durable(scanned.where(F.size("items") > 0) if parts else scanned, "matches"))
+        automaton.destroy()
+    merged = reduce(DataFrame.union, parts).groupBy(row).agg(F.struct(
+        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).alias(into))
+    return docs.join(merged, row).drop(row)
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, into: str = "contamination") -> DataFrame:
+    """``docs`` with a struct column ``into``: n_words, n_hit, items and spans of each text.
+
+    A word is hit if any window of an item covers it. ``spans`` are runs of hit words (start, end)
+    by their start; they may overlap. Null texts and items have no words.
+    """
+    found = F.col(into)
     covered = F.aggregate(
-        spans, F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("until")),
+        found["spans"], F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("until")),
         lambda sums, span: F.struct(
             (sums["hit"] + F.greatest(span["end"] - F.greatest(span["start"], sums["until"]), F.lit(0))).alias("hit"),
             F.greatest(sums["until"], span["end"]).alias("until")), lambda sums: sums["hit"])
-    return scanned.withColumn(into, F.struct(F.col(into)[0]["n_words"].alias("n_words"), covered.alias("n_hit"),
-                                             F.array_sort(found).alias("items")))
+    return scan_texts(docs, items, into).withColumn(into, F.struct(
+        found["n_words"].alias("n_words"), covered.alias("n_hit"), F.array_sort(found["items"]).alias("items"),
+        found["spans"].alias("spans")))
 
 
 def is_contaminated(found: Column) -> Column:
@@ -201,6 +225,47 @@ def drop_contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     return find_contamination(docs, items, into).where(~is_contaminated(F.col(into))).drop(into)
 
 
+def without_spans(text: str, spans: Iterable[tuple[int, int]], longest: int) -> str:
+    """``text`` without its runs of more than ``longest`` hit words.
+
+    Spans (start, end) count words and come in order of their start; those that overlap or touch
+    form one run. What stands between two words of a run goes too.
+    """
+    runs: list[list[int]] = []
+    for start, end in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    data = text.encode()
+    places = [word.span() for word in WORD.finditer(data.lower())]
+    kept, at = [], 0
+    for start, end in runs:
+        if end - start > longest:
+            kept.append(data[at:places[start][0]])
+            at = places[end - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def cut_contaminated_passages(docs: DataFrame, items: DataFrame, longest: int = LONGEST_LEFT) -> DataFrame:
+    """``docs`` whose texts have lost their passages from items; rows and other columns stay.
+
+    A run of more than ``longest`` hit words always goes. Where a document counts as contaminated,
+    all its runs of hit words go, however short. Null texts stay null.
+    """
+    into = "contamination_of_" + "_".join(docs.columns)  # no column of docs has this name
+    found = F.col(into)
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array, limits: pa.Array) -> pa.Array:
+        rows = zip(texts, spans, limits.to_pylist())
+        return pa.array([without_spans(text.as_py(), [(s["start"], s["end"]) for s in runs.as_py()], limit) if len(runs) else text.as_py()
+                         for text, runs, limit in rows], pa.string())
+
+    limit = F.when(is_contaminated(found), 0).otherwise(longest)
+    return find_contamination(docs, items, into).withColumn("text", cut("text", found["spans"], limit)).drop(into)
+
+
 def rate_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document comes from benchmark items, and from which.
 
