@@ -1,5 +1,6 @@
-"""Loading cleaned batches into the warehouse: upserts, the full ETL run and run replays."""
+"""Loading cleaned batches into the warehouse: upserts, the full ETL run, run replays and their history."""
 
+from marquee.plans.load.history import fact_history, kpi_history
 from marquee.plans.load.jobs import (
     load_star,
     load_star_batch,
@@ -11,6 +12,8 @@ from marquee.plans.load.jobs import (
 )
 
 __all__ = [
+    "fact_history",
+    "kpi_history",
     "load_star",
     "load_star_batch",
     "rebuild_warehouse",
