@@ -156,15 +156,16 @@ def load_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None =
 def run_etl(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One full run: stage newly landed batches, clean the newest batch, load its star.
 
-    Landed rows already staged (same batch and position) are skipped, so a rerun stages
-    nothing new.
+    A batch whose id is a staged run already is skipped whole, so a rerun stages nothing new.
     Every audit row of the run is written under the newest batch's run id. Returns the fact.
     """
     wh = _warehouse(spark, tables_dir, warehouse_dir)
     log = AuditLog(spark)
     run_id = None
     try:
-        stage_landed_feed(wh, read_table(spark, tables_dir, "feed_records"), log)
+        staged = wh.read("staged_titles").select(F.col("run_id").alias("batch_id")).distinct()
+        landed = read_table(spark, tables_dir, "feed_records").join(staged, "batch_id", "left_anti")
+        stage_landed_feed(wh, landed, log)
         star, run_id = transform_newest(wh, log)
         load_star_batch(wh, star, run_id, log)
     finally:

@@ -12,6 +12,7 @@ from marquee.plans.staging.batches import (
     staging_run_summary,
 )
 from marquee.plans.staging.catalogue import current_catalogue
+from marquee.plans.staging.forecast import forecast_votes
 from marquee.plans.staging.history import batch_diff, details_history, rating_changes, vote_growth
 from marquee.plans.staging.quality import runtime_outliers, title_text_issues
 
@@ -21,6 +22,7 @@ __all__ = [
     "details_history",
     "duplicate_staged_rows",
     "feed_landing_lag",
+    "forecast_votes",
     "genre_spelling_variants",
     "latest_batch",
     "latest_run_id",

@@ -11,6 +11,7 @@ from marquee.plans import load, load_sql, warehouse
 from marquee.plans.load.jobs import load_star_batch, replay_runs
 from marquee.plans.transform.cleaning import RUN_GROUP, clean_rows
 from marquee.plans.transform.jobs import build_star
+from marquee.sources.feed import stage_feed
 from marquee.sources.tables import read_table
 from marquee.sources.warehouse import Warehouse
 from tests.sql_check import assert_same, normalize
@@ -135,3 +136,13 @@ def test_retiring_stale_facts_removes_them_once(spark, sf001, workdir):
         left = {r.row_id for r in Warehouse(spark, root).read("fact_movie").select("row_id").collect()}
         assert stale and left == ids - stale
         assert warehouse.retire_stale_facts(spark, sf001, root).count() == 0
+
+
+def test_a_batch_staged_in_part_is_not_staged_again(spark, sf0001, workdir):
+    landed = read_table(spark, sf0001, "feed_records")
+    batch = landed.select(F.min("batch_id")).first()[0]
+    wh = Warehouse(spark, workdir, seed=sf0001)
+    wh.append("staged_titles", stage_feed(landed.where((F.col("batch_id") == batch) & (F.col("src_pos") == 0)).limit(1)))
+    load.run_etl(spark, sf0001, workdir)
+    runs = {r.run_id: r["count"] for r in wh.read("staged_titles").groupBy("run_id").count().collect()}
+    assert runs[batch] == 1 and {r.batch_id for r in landed.select("batch_id").distinct().collect()} <= set(runs)
