@@ -116,10 +116,12 @@ class WordCachingEncoder:
     """
 
     def __init__(self, content: bytes, max_chars: int = 4_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(content.decode())
+        # Pieces come ready cut, so the library need not search them again by the same pattern.
+        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")" if specials else "(?!)")
         self.max_chars = max_chars
