@@ -10,7 +10,6 @@ decompresses a whole file to the plain ids.
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 import uuid
@@ -107,27 +106,58 @@ class TokenFile:
         return b"".join(parts)
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: printable characters of Latin-1
+    stand for themselves, and the other bytes take the letters from U+0100 on in turn."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
+class KnownPieces(dict):
+    """The ids of pieces of text; the tokenizers library is asked when a piece is first looked up.
+
+    Ids are unsigned 32-bit little-endian integers. Pieces in use stay known: ``forget`` drops those
+    that were not looked up since it was last called.
+    """
+
+    def __init__(self, content: bytes):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.specials = {token.content: struct.pack("<I", i) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.older: dict[str, bytes] = self.specials
+        self.chars = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self[piece] = ids
+        self.chars += len(piece)
+        return ids
+
+    def forget(self) -> None:
+        self.older = {**self, **self.specials}
+        self.clear()
+        self.chars = 0
+
+
 class WordCachingEncoder:
-    """The tokenizers library, called once for each new piece of text.
+    """Encodes texts as the tokenizers library does, but asks it only once for each piece of text.
 
     Pieces are cut as the tokenizer itself cuts text: at special tokens' strings, then by its split
-    pattern. Pieces in use stay known; when ``max_chars`` of them have come in, those not seen since
-    the last time are forgotten.
+    pattern. After every ``max_chars`` characters of new pieces, those out of use are forgotten.
     """
 
     def __init__(self, content: bytes, max_chars: int = 4_000_000):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        # Pieces come ready cut, so the library need not search them again by the same pattern.
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = KnownPieces(content)
+        specials = self.pieces.specials
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")" if specials else "(?!)")
         self.max_chars = max_chars
-        self.chars = 0
-        self.pieces: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         if not self.special.search(text):
@@ -135,20 +165,11 @@ class WordCachingEncoder:
         parts = self.special.split(text)  # every second part is a special token's string
         return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else PIECE.findall(part))]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as unsigned 32-bit little-endian integers."""
-        if self.chars > self.max_chars:
-            self.pieces, self.older, self.chars = {}, self.pieces, 0
-        split = [self.split(text) for text in texts]
-        missing = set().union(*split) - self.pieces.keys()
-        self.chars += sum(map(len, missing))
-        back = missing & self.older.keys()
-        self.pieces.update((piece, self.older[piece]) for piece in back)
-        new = list(missing - back)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.pieces.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found))
-        for pieces in split:
-            yield b"".join(map(self.pieces.__getitem__, pieces))
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as unsigned 32-bit little-endian integers."""
+        if self.pieces.chars > self.max_chars:
+            self.pieces.forget()
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
 @lru_cache(maxsize=1)
@@ -177,10 +198,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
             writer = TokenFileWriter(stream)
             encoder = word_caching_encoder(shared.value)
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    doc_ids, texts = (c.to_pylist() for c in batch.slice(at, 500).columns)
-                    for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
-                        writer.add(doc_id, ids + end)
+                for doc_id, text in zip(*batch.columns):
+                    writer.add(doc_id.as_py(), encoder.encode(text.as_py()) + end)
             writer.finish()
         store.move(temporary, f"{base}/{name}")
         yield pa.RecordBatch.from_pydict({"file": [name], "part": pa.array([part], pa.int32()),

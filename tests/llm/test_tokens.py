@@ -102,5 +102,4 @@ def test_cached_pieces_give_the_same_ids(library):
     parts = [" ", "  ", "\n", "\t", "\x1c", "\x1f", "\xa0", "　", "​", "\x85", "a", "é", "1", "'s", "'ll", "!", "<|endoftext|>", "<|end", "漢"]
     texts = ["", *["".join(choose.choices(parts, k=choose.randrange(14))) for _ in range(5000)]]
     encoder = token_files.WordCachingEncoder(tokenizer_content("byte_bpe_50k.json"), max_chars=5000)
-    got = [ids for at in range(0, len(texts), 500) for ids in encoder.encode(texts[at:at + 500])]
-    assert got == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [encoder.encode(text) for text in texts] == [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
