@@ -116,7 +116,10 @@ def best_in_windows(vectors: DataFrame, anchors: DataFrame, same_label: bool, k:
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     members = vectors.groupBy(dealt(blocks).alias("block")).agg(F.collect_list(F.struct("vec_id", "label", "vector")).alias("members"))
     queries = anchors.groupBy(dealt(batches).alias("batch")).agg(F.collect_list(F.struct("vec_id", "label", "vector", "windows")).alias("anchors"))
-    met = members.join(queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
+    # All blocks together get as many copies of the anchors as there are blocks. Spark's estimate leaves that
+    # out, and it would broadcast them through the driver. A merge join deals them out instead.
+    copies = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    met = copies.hint("merge").join(members, "block")
     found = met.select("block", "members", "anchors").mapInArrow(searcher(same_label, k), FOUND)
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

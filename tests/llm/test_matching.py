@@ -123,3 +123,14 @@ def test_empty_tables(spark, workdir):
         assert query(spark, workdir).collect() == []
     vectors = hard_negatives.usable_vectors(spark.createDataFrame([], EMBEDDINGS))
     assert hard_negatives.mine_hard_negatives(vectors, vectors).collect() == []
+
+
+def test_anchors_are_not_broadcast_to_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "BLOCK", 10)
+    vectors = spark.range(100).selectExpr("id AS vec_id", "id % 3 AS label", "array(id, 100 - id) AS vector")
+    anchors = vectors.where("vec_id % 50 = 0").selectExpr("*", "array(named_struct('id', 0L, 'low', -1L, 'high', 1000000L)) AS windows")
+    found = hard_negatives.best_in_windows(vectors, anchors, True, 2)
+    assert found.count() == 4
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
