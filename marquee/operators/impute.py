@@ -65,8 +65,8 @@ def forward_fill(df: DataFrame, columns: Sequence[str], partition_by: Sequence[s
 
     within = (Window.partitionBy(*block_key).orderBy(*fine)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Null-safe keys keep both branches of the plan identical, so the shuffled input is reused.
-    joined = rows.join(carry.withColumnsRenamed({k: f"_c{k}" for k in block_key}),
+    # The summaries are few, one per block, so they go to the rows.
+    joined = rows.join(F.broadcast(carry.withColumnsRenamed({k: f"_c{k}" for k in block_key})),
                        [rows[k].eqNullSafe(F.col(f"_c{k}")) for k in block_key], "left")
     filled = joined.select(
         *[F.coalesce(F.last(F.col(c), ignorenulls=True).over(within), F.col(f"_carry_{c}")).alias(c)

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.movie import runtime_minutes
 from marquee.operators.impute import exact_median_of, forward_fill, group_statistics, mean_of, mode_of
-from marquee.operators.reshape import keep_last, unpivot_slots
+from marquee.operators.reshape import keep_last, slot_array, unpivot_slots
 from marquee.schemas import CLEAN_COLUMNS, STAGING_COLUMNS, USED_GENRE_SLOTS, genre_slot
 
 DATE_PARTS = ["release_year", "release_month", "release_day"]
@@ -71,12 +71,46 @@ def fill_dates(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return forward_fill(named, DATE_PARTS, group, ["genre_pos"], fine)
 
 
+def slot_rows(staged: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like ``genre_rows``, without the genres' texts, which are long to move."""
+    slots = F.transform(slot_array(GENRE_SLOT_COLUMNS), lambda e: e["pos"].cast("tinyint"))
+    order = ["src_pos", "run_id"]
+    titles = keep_last(staged.select(*dict.fromkeys([*group, "id", *order, *columns]), slots.alias("slots")),
+                       [*group, "id"], [c for c in order if c not in group])
+    return titles.select(*[c for c in titles.columns if c != "slots"], F.explode(F.col("slots").cast("array<bigint>")).alias("genre_pos"))
+
+
+def missing_dates(staged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """(group, id, dates) of the titles that lack a part of their date: its filled parts in each genre slot."""
+    parts = ["releaseDate_year", "releaseDate_month", "releaseDate_day"]
+    lacking = ~F.forall(F.array(*parts), lambda part: part.isNotNull())
+    rows = slot_rows(staged, group, parts).withColumn("lacking", lacking)
+    filled = fill_dates(rows.withColumn("id", F.when(F.col("lacking"), F.col("id"))), group).where("lacking")
+    return filled.groupBy(*group, "id").agg(F.collect_list(F.struct("genre_pos", *DATE_PARTS)).alias("dates"))
+
+
 def clean_rows(staged: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Cleaned title-by-genre rows of ``staged``, one cleaning group per distinct ``group`` value."""
+    """Cleaned title-by-genre rows of ``staged``, one cleaning group per distinct ``group`` value.
+
+    Whole rows are moved once, to the other rows of their title. All rows of a title then lie
+    together, whatever their group, so that later steps by title need not move them again.
+    Statistics and missing dates are found from the few columns they need.
+    """
     group = list(group)
-    rows = genre_rows(staged, group)
-    stats = fill_statistics(rows, group)
-    dated = fill_dates(rows, group).join(stats, group, "left")
+    stats = fill_statistics(slot_rows(staged, group, [
+        "ratingsSummary_aggregateRating", "runtime_seconds", "productionBudget_budget_currency", "worldwideGross_total_currency"]), group)
+    # A title's filled dates travel as one more row of it, which its last staged row takes over.
+    rows = staged.select(*CLEAN_INPUTS).unionByName(missing_dates(staged, group), allowMissingColumns=True).repartition("id")
+    title = Window.partitionBy(*group, "id")
+    last = title.orderBy(F.col("dates").isNotNull(), *[F.desc_nulls_last(c) for c in ("src_pos", "run_id") if c not in group])
+    everywhere = last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns({"at": F.row_number().over(last), "dates": F.max("dates").over(everywhere)}).where("at = 1")
+    rows = unpivot_slots(rows, GENRE_SLOT_COLUMNS, "genre_pos", "genre", [c for c in rows.columns if c not in GENRE_SLOT_COLUMNS])
+    date = F.filter("dates", lambda d: d["genre_pos"] == F.col("genre_pos"))[0]
+    rows = rows.withColumn("date", date).withColumns({
+        part: F.coalesce(staged_part, F.col(f"date.{part}"))
+        for part, staged_part in zip(DATE_PARTS, (F.col("releaseDate_year"), F.col("releaseDate_month"), F.col("releaseDate_day")))})
+    dated = rows.join(F.broadcast(stats), group, "left")  # one row per group
     c = F.col
     return dated.select(
         "run_id", "created_at",
