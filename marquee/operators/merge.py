@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.schemas import DETAILS_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_LINEAGE, FACT_MEASURES
+from marquee.operators.build import fact_rows
+from marquee.schemas import DETAILS_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_MEASURES
 
 
 class DuplicateSourceKeys(ValueError):
@@ -85,25 +86,32 @@ def upsert_fact(target: DataFrame, source: DataFrame, earliest_lineage: bool = F
     return updated.unionByName(added.select(*FACT_COLUMNS))
 
 
-def collapse_runs(fact: DataFrame, run_order: Sequence[str] = ("created_at", "run_id")) -> DataFrame:
-    """Fold fact rows of several runs into the one source that applying them in order would leave.
+def mark_runs(clean: DataFrame) -> DataFrame:
+    """Cleaned rows of several runs, marked with what applying the runs in order would leave of them.
 
-    Upserting runs one after another leaves, per key, the lineage of the first run that
-    inserted it and the measures of the last run that touched it. Both come out of one
-    aggregation per key (a min and a max over structs led by the run order), so replaying any
-    number of runs costs one merge instead of one merge per run.
+    Upserting runs one after another leaves, per fact key, the lineage of the first run that
+    inserted it (``first_run``) and the measures of the last run that touched it (``last_of_key``), and
+    per code the details of its last run (one row is ``last_of_title``). ``first_of_title`` marks one
+    row for each title and run. All windows are within a title, so rows that lie together by
+    title are not moved, and a title has only a few rows per run.
     """
-    order = [F.col(c) for c in run_order]
-    agg = fact.groupBy(*FACT_KEY).agg(
-        F.min(F.struct(*order, *[F.col(c) for c in FACT_LINEAGE if c not in run_order])).alias("_first"),
-        F.max(F.struct(*order, *[F.col(c) for c in FACT_MEASURES])).alias("_last"))
-    return agg.select(
-        *[F.col(f"_first.{c}").alias(c) if c in FACT_LINEAGE else
-          F.col(f"_last.{c}").alias(c) if c in FACT_MEASURES else F.col(c) for c in FACT_COLUMNS])
+    run_order = ["created_at", "run_id"]
+    newest_first = [F.desc(c) for c in run_order]
+    key = Window.partitionBy("imdb_code", "country", "director", "genre")
+    first = lambda window: F.row_number().over(window) == 1
+    return clean.withColumns({
+        "first_run": F.min(F.struct(*run_order)).over(key), "last_of_key": first(key.orderBy(*newest_first)),
+        "last_of_title": first(Window.partitionBy("imdb_code").orderBy(*newest_first, "genre")),
+        "first_of_title": first(Window.partitionBy("imdb_code", "run_id").orderBy("genre"))})
 
 
-def collapse_details(details: DataFrame, run_order: Sequence[str] = ("created_at", "run_id")) -> DataFrame:
+def collapse_runs(marked: DataFrame) -> DataFrame:
+    """Rows of ``mark_runs`` folded into the one fact source that applying their runs in order would leave."""
+    last = marked.where("last_of_key").withColumns({c: F.col(f"first_run.{c}") for c in ("run_id", "created_at")})
+    # Row ids are given on writing.
+    return fact_rows(last).withColumn("row_id", F.lit(None).cast("string"))
+
+
+def collapse_details(marked: DataFrame) -> DataFrame:
     """Per code, the details of the last run that carried it (what sequential upserts leave)."""
-    order = [F.col(c) for c in run_order]
-    agg = details.groupBy("imdb_code").agg(F.max(F.struct(*order, *[F.col(c) for c in DETAILS_COLUMNS[1:]])).alias("_l"))
-    return agg.select("imdb_code", *[F.col(f"_l.{c}").alias(c) for c in DETAILS_COLUMNS[1:]])
+    return marked.where("last_of_title").select(*DETAILS_COLUMNS)

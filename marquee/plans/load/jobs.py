@@ -190,10 +190,10 @@ def _with_newer_loaded_runs(wh: Warehouse, rows: DataFrame, history: DataFrame)
     """
     oldest = rows.select(F.min(F.struct("created_at", "run_id"))).scalar()
     newer = (history.select("run_id", "created_at").distinct()
-             .join(loaded_runs(wh), "run_id", "left_semi")
-             .join(rows.select("run_id").distinct(), "run_id", "left_anti")
+             .join(F.broadcast(loaded_runs(wh)), "run_id", "left_semi")
+             .join(F.broadcast(rows.select("run_id").distinct()), "run_id", "left_anti")
              .where(F.struct("created_at", "run_id") > oldest))
-    return rows.unionByName(history.join(newer, "run_id", "left_semi").select(*STAGING_COLUMNS))
+    return rows.unionByName(history.join(F.broadcast(newer), "run_id", "left_semi").select(*STAGING_COLUMNS))
 
 
 def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFrame | None = None,
@@ -219,12 +219,11 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
         return []
     if history is not None:
         rows = _with_newer_loaded_runs(wh, rows, history)
-    clean = durable(clean_rows(rows, RUN_GROUP))
+    clean = durable(merge.mark_runs(clean_rows(rows, RUN_GROUP)))
     star = build_star(clean)
     # One row per run: the per-run batch sizes are small driver-side metadata.
-    details = F.struct(*[F.col(c) for c in ("imdb_code", "title", "type", "certificate_rating")])
     sizes = clean.groupBy("run_id").agg(
-        F.count("*").alias("fact_movie"), F.count_distinct(details).alias("dim_details"),
+        F.count("*").alias("fact_movie"), F.count_if("first_of_title").alias("dim_details"),
         *[F.count_distinct(text).alias(f"dim_{d}") for d, (text, _) in LOOKUP_DIMS.items()]).collect()
     counts = {name: {r.run_id: r[name] for r in sizes} for name in WAREHOUSE_TABLES}
     existed = {name: not from_scratch and wh.has(name) for name in WAREHOUSE_TABLES}
@@ -232,9 +231,8 @@ def replay_runs(wh: Warehouse, staged: DataFrame, log: AuditLog, history: DataFr
         "dim_genre": star.dim_genre,
         "dim_country": star.dim_country,
         "dim_director": star.dim_director,
-        "dim_details": merge.collapse_details(
-            clean.select("run_id", "created_at", "imdb_code", "title", "type", "certificate_rating")),
-        "fact_movie": merge.collapse_runs(star.fact_movie),
+        "dim_details": merge.collapse_details(clean),
+        "fact_movie": merge.collapse_runs(clean),
     }
     for name in WAREHOUSE_TABLES:
         stage = f"upsert_{name}" if existed[name] else f"load_{name}"
