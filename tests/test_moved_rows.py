@@ -4,6 +4,7 @@ import pytest
 
 from marquee.operators.merge import mark_runs
 from marquee.plans import load
+from marquee.plans.load.history import staged_fact_versions
 from marquee.plans.transform.cleaning import RUN_GROUP, clean_rows
 from marquee.sources.tables import read_table
 
@@ -12,7 +13,11 @@ def marked_runs(spark, tables_dir):
     return mark_runs(clean_rows(read_table(spark, tables_dir, "staged_titles"), RUN_GROUP))
 
 
-@pytest.mark.parametrize("job", [load.fact_history, marked_runs])
+def fact_versions(spark, tables_dir):
+    return staged_fact_versions(read_table(spark, tables_dir, "staged_titles"))
+
+
+@pytest.mark.parametrize("job", [load.fact_history, fact_versions, marked_runs])
 def test_rows_of_a_title_are_moved_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1
