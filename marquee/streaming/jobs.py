@@ -140,7 +140,7 @@ def refresh_from_staging(spark: SparkSession, staging_path: str, wh: Warehouse,
     Returns the fact table.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(loaded_runs(wh), "run_id", "left_anti")
+        fresh = batch.join(F.broadcast(loaded_runs(wh)), "run_id", "left_anti")
         # Listed afresh for every micro-batch, so runs landed since the start are included.
         history = spark.read.schema(STAGING_SCHEMA).parquet(staging_path)
         log = AuditLog(spark)
