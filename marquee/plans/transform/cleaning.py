@@ -100,9 +100,11 @@ def clean_rows(staged: DataFrame, group: Sequence[str]) -> DataFrame:
     stats = fill_statistics(slot_rows(staged, group, [
         "ratingsSummary_aggregateRating", "runtime_seconds", "productionBudget_budget_currency", "worldwideGross_total_currency"]), group)
     # A title's filled dates travel as one more row of it, which its last staged row takes over.
-    rows = staged.select(*CLEAN_INPUTS).unionByName(missing_dates(staged, group), allowMissingColumns=True).repartition("id")
+    # They are only moved for callers that read dates, so nothing else may depend on them.
+    rows = staged.select(*CLEAN_INPUTS, F.lit(True).alias("staged")).unionByName(
+        missing_dates(staged, group), allowMissingColumns=True).repartition("id")
     title = Window.partitionBy(*group, "id")
-    last = title.orderBy(F.col("dates").isNotNull(), *[F.desc_nulls_last(c) for c in ("src_pos", "run_id") if c not in group])
+    last = title.orderBy(F.col("staged").isNull(), *[F.desc_nulls_last(c) for c in ("src_pos", "run_id") if c not in group])
     everywhere = last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns({"at": F.row_number().over(last), "dates": F.max("dates").over(everywhere)}).where("at = 1")
     rows = unpivot_slots(rows, GENRE_SLOT_COLUMNS, "genre_pos", "genre", [c for c in rows.columns if c not in GENRE_SLOT_COLUMNS])

@@ -17,8 +17,16 @@ def fact_versions(spark, tables_dir):
     return staged_fact_versions(read_table(spark, tables_dir, "staged_titles"))
 
 
-@pytest.mark.parametrize("job", [load.fact_history, fact_versions, marked_runs])
+@pytest.mark.parametrize("job", [load.fact_history, load.kpi_history, fact_versions, marked_runs])
 def test_rows_of_a_title_are_moved_once(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "Exchange hashpartitioning(imdb_code" not in plan
+
+
+def test_headline_numbers_move_no_dates_or_money(spark, sf0001):
+    plan = load.kpi_history(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    moved = next(line for line in plan.split("RepartitionByExpression")[1].splitlines() if "Project" in line)
+    assert "ratingsSummary_aggregateRating" in moved
+    assert "releaseDate_year" not in moved and "amount" not in moved
+    assert "collect_list" not in plan
