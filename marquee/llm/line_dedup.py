@@ -11,8 +11,6 @@ Exact copies go however short they are; only lines without any word stay.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,9 @@ SHORTEST = 9  # words; in shorter lines no word may differ
 # Thai to Lao, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 LATER_SCRIPTS = r"[\u0E00-\x{3FFFF}]"
-BETWEEN_WORDS = r"[\x00-\x09\x0B-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F][\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*| [\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"  # all but single spaces
+# Every ASCII character but letters, digits and line breaks, listed one by one: ranges take longer to look up.
+NO_WORD = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum() and chr(code) != "\n")
+BETWEEN_WORDS = f"[{NO_WORD}](?:[{NO_WORD}]++|(?<! ))"  # all but single spaces
 
 
 def normalised(text: Column) -> Column:
@@ -35,7 +35,8 @@ def normalised(text: Column) -> Column:
     A word is a run of letters and digits, and characters beyond ASCII count as letters. In scripts
     without spaces between words, each character is a word.
     """
-    has_unspaced = text.rlike(LATER_SCRIPTS)  # one range is much faster to look for than eight
+    # One range is much faster to look for than eight, and texts in ASCII need no look.
+    has_unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(LATER_SCRIPTS)
     spaced = F.when(has_unspaced, F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
     return F.regexp_replace(F.lower(spaced), BETWEEN_WORDS, " ")
 
@@ -65,20 +66,21 @@ def with_blocks(lines: DataFrame) -> DataFrame:
     ring = codes.select("hash", F.sort_array("codes").alias("ring"),
                         F.sort_array(F.concat("codes", F.array(*[F.lit(mark).cast("long") for mark in marks]))).alias("marked"))
     ring = ring.select("hash", "marked", F.concat("ring", F.slice("ring", 1, 5)).alias("ring"), F.size("ring").alias("n"))
-    nexts = [F.slice("ring", F.pmod(F.array_position("marked", F.lit(mark).cast("long")) - 1 - i, F.col("n")).cast("int") + 1, 5)
-             for i, mark in enumerate(marks)]
-    words = ring.select("hash", F.posexplode(F.array(*nexts)).alias("i", "next"))
-    return words.select("hash", F.xxhash64("i", simhash_of_five(*[F.coalesce(F.get("next", F.lit(k)), F.lit(0)) for k in range(5)])).alias("block"))
+    starts = [F.pmod(F.array_position("marked", F.lit(mark).cast("long")) - 1 - i, F.col("n")).cast("int") for i, mark in enumerate(marks)]
+    nexts = ring.select("hash", "ring", F.posexplode(F.array(*starts)).alias("i", "start"))
+    return nexts.select("hash", F.xxhash64("i", simhash_of_five(*[
+        F.coalesce(F.get("ring", F.col("start") + k), F.lit(0)) for k in range(5)])).alias("block"))
+
 
+def odd_words(codes: Column) -> list[Column]:
+    """256 bits in four integers: words are dealt to the bits by their ``codes``, and those with an odd number are set."""
+    def quarter(number: int) -> Column:
+        return F.filter(codes, lambda code: code.bitwiseAND(F.lit(3)) == number)
 
-def odd_words(words: Column) -> list[Column]:
-    """256 bits in four integers: words are dealt to the bits, and those with an odd number are set."""
-    def flip(quarter: int) -> Callable[[Column, Column], Column]:
-        return lambda bits, code: F.when(F.pmod(code, F.lit(4)) == quarter, bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 2).bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits)
+    def flip(bits: Column, code: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, 2).bitwiseAND(F.lit(63)).cast("int")))
 
-    codes = F.transform(words, lambda word: F.xxhash64(word))
-    return [F.aggregate(codes, F.lit(0).cast("long"), flip(quarter)) for quarter in range(4)]
+    return [F.aggregate(quarter(number), F.lit(0).cast("long"), flip) for number in range(4)]
 
 
 def may_be_similar(a: Column, b: Column) -> Column:
@@ -91,13 +93,13 @@ def may_be_similar(a: Column, b: Column) -> Column:
     return (F.abs(a["n_words"] - b["n_words"]) <= allowed) & (differing <= 2 * allowed)
 
 
-def spelled(words: Column) -> Column:
-    """One character for each word, so that an edit distance of such texts counts words.
+def spelled(codes: Column) -> Column:
+    """One character for each word's code, so that an edit distance of such texts counts words.
 
-    The characters are the 20,992 from U+4E00 on, picked by hash.
+    The characters are the 20,992 from U+4E00 on.
     """
-    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20992)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+    character = lambda code: F.hex(F.pmod(code, F.lit(20992)) + 0x4E00)
+    return F.decode(F.unhex(F.array_join(F.transform(codes, character), "")), "UTF-16BE")
 
 
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,15 +134,16 @@ def similar_groups(lines: DataFrame) -> DataFrame:
     ends = F.min("hash").alias("low"), F.max("hash").alias("high")
     blocks = with_blocks(lines).repartition("block")  # dealt out once, for the common blocks and for the join
     common = blocks.groupBy("block").agg(*ends).where("low < high").select("block")
-    met = in_slots(blocks.join(common, "block").join(lines.select("hash", "n_words"), "hash"))
+    met = in_slots(blocks.join(common.hint("shuffle_hash"), "block").join(lines.select("hash", "n_words"), "hash"))
     met = durable(met, "met")
     drawn = F.min(F.struct(F.xxhash64("slot", "hash"), "hash"))["hash"].alias("hub")
     hubs = met.groupBy("slot").agg(drawn, *ends, F.max("home").alias("used")).where("low < high and used")
     slots = durable(met.join(hubs.select("slot", "hub"), "slot"), "slots")
     discard(met)
-    words = F.split("line", " ")
-    texts = durable(lines.join(slots.select("hash").distinct(), "hash", "left_semi").select("hash", spelled(words).alias("line"), F.struct(
-        "n_words", *[bits.alias(f"odd{i}") for i, bits in enumerate(odd_words(words))]).alias("traits")), "texts")
+    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    coded = lines.join(slots.select("hash").distinct(), "hash", "left_semi").select("hash", "n_words", codes.alias("codes"))
+    texts = durable(coded.select("hash", spelled(F.col("codes")).alias("line"), F.struct(
+        "n_words", *[bits.alias(f"odd{i}") for i, bits in enumerate(odd_words(F.col("codes")))]).alias("traits")), "texts")
     spokes = slots.where("hub <> hash").select(F.greatest("hub", "hash").alias("a"), F.least("hub", "hash").alias("b"))
     links = durable(similar(spokes.distinct(), texts), "links")
     groups = connected_components(links).toDF("hash", "group")
