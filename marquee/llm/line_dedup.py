@@ -105,11 +105,10 @@ def spelled(codes: Column) -> Column:
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of line hashes whose ``texts`` (hash, spelled, traits) are similar."""
     both = pairs.join(texts.toDF("a", "line_a", "traits_a"), "a").join(texts.toDF("b", "line_b", "traits_b"), "b")
-    allowed = changes_allowed(F.greatest(F.length("line_a"), F.length("line_b")))
-    distance = F.levenshtein("line_a", "line_b")
-    for limit in (1000, 300, 100, 30, 10):  # a bound makes the comparison stop early
-        distance = F.when(allowed <= limit, F.levenshtein("line_a", "line_b", limit)).otherwise(distance)
-    return both.where(F.when(may_be_similar(F.col("traits_a"), F.col("traits_b")), distance.between(0, allowed))).select("a", "b")
+    allowed = changes_allowed(F.greatest(F.length("line_a"), F.length("line_b"))).cast("int")
+    # With the bound a comparison stops early, and -1 stands for more. A filter works out each mention of a distance anew.
+    distance = F.call_function("levenshtein", "line_a", "line_b", allowed)
+    return both.where(F.when(may_be_similar(F.col("traits_a"), F.col("traits_b")), distance >= 0)).select("a", "b")
 
 
 def in_slots(shared: DataFrame) -> DataFrame:
